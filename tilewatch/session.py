@@ -24,6 +24,7 @@ def build_session(master: str = "local[*]", app: str = "tilewatch", **conf) -> S
     builder = SparkSession.builder.master(master).appName(app)
     settings = dict(RECOMMENDED_CONF)
     settings.setdefault("spark.ui.enabled", "false")
+    settings.setdefault("spark.ui.showConsoleProgress", "false")
     settings.update(conf)
     for k, v in settings.items():
         builder = builder.config(k, v)
