@@ -60,7 +60,11 @@ def receives(attempts: DataFrame) -> DataFrame:
 
 
 def run_metrics(attempts: DataFrame) -> DataFrame:
-    r = receives(attempts)
+    return metrics_from_receives(receives(attempts))
+
+
+def metrics_from_receives(r: DataFrame) -> DataFrame:
+    """Per UTC minute of receive start: receives, failed receives, duration sum and mean."""
     return (r.groupBy(F.window("start", "1 minute")["start"].alias("minute"))
              .agg(F.count(F.lit(1)).alias("n_batches"),
                   F.count_if("failed").alias("n_errors"),

@@ -211,3 +211,49 @@ def split_tile_files(spark: SparkSession, root: str, out: str | None = None,
     write_geoparquet(numbered.repartition(F.col("_file")), path, file_col="_file")
     return spark.read.parquet(path).select("pk_and_model", "geometry", "geometry_bbox",
                                            F.col("_metadata.file_path").alias("file"))
+
+
+def consume_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Consumer side: read the notice table a run published, load the result files
+    its success notices point to, and flatten them to (subscription, tile) pairs."""
+    base = out or run_dir(spark, "consume_results")
+    process_receives(spark, read_table(spark, root, "arrivals"),
+                     scan_aois(spark, table_path(root, "aois")),
+                     read_table(spark, root, "tiles"), base)
+    notices = spark.read.schema(NOTICE).parquet(f"{base}/notices")
+    ok = notices.where((F.col("status") == "succeeded") & F.col("s3_output_path").isNotNull())
+    results = (spark.read.schema(_result_schema(["batch_id"])).parquet(f"{base}/intersects")
+                    .withColumn("s3_output_path", R.result_path(base, ["batch_id"])))
+    loaded = results.join(ok.select("s3_output_path"), "s3_output_path", "left_semi")
+    return loaded.select("batch_id", "s3_output_path", "aois",
+                         F.explode("tiles").alias("tile"))
+
+
+def replace_subscriptions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace the subscription file between two waves of receives.
+
+    Receives up to the median batch id run against the subscriptions as
+    published; the file is then republished with boxes recomputed from the
+    geometry, and later receives run against the new file.  Earlier tiles
+    are not rematched.  Returns results tagged with the subscription version.
+    """
+    from tilewatch.operators.quality import repair_bboxes
+
+    base = out or run_dir(spark, "replace_subscriptions")
+    subs = f"{base}/subs/subscriptions.parquet"
+    arrivals = read_table(spark, root, "arrivals")
+    tiles = read_table(spark, root, "tiles")
+    cut = arrivals.agg(F.percentile_approx("batch_id", F.lit(0.5)).alias("m")).first()["m"]
+    cut = cut if cut is not None else 0
+    aois = read_table(spark, root, "aois")
+    write_geoparquet(aois, subs)
+    first = process_receives(spark, arrivals.where(F.col("batch_id") <= cut),
+                             scan_aois(spark, subs), tiles, f"{base}/v1")
+    write_geoparquet(repair_bboxes(aois.withColumn("source_file", F.lit(None).cast("string"))
+                                       .withColumn("landed_at", F.lit(None).cast("timestamp")))
+                     .select(*aois.columns), f"{base}/subs_v2")
+    second = process_receives(spark, arrivals.where(F.col("batch_id") > cut),
+                              scan_aois(spark, f"{base}/subs_v2"), tiles, f"{base}/v2")
+    return (first["results"].withColumn("subscription_version", F.lit(1))
+            .unionByName(second["results"].withColumn("subscription_version", F.lit(2)))
+            .select("batch_id", "subscription_version", "aois", "tiles", "n_tiles"))
