@@ -165,6 +165,12 @@ def _intersects_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+# Marked non-deterministic so the optimizer keeps the test where it is written
+# (after the join and after any sort that groups pairs by subscription)
+# instead of moving it below them.
+_intersects_nd = _intersects_udf.asNondeterministic()
+
+
 def intersects(a, b) -> Column:
     """True when two WKB geometries share at least one point in the plane.
 
@@ -174,4 +180,4 @@ def intersects(a, b) -> Column:
     geometries repeat most (the subscriptions) first: it is decoded once per
     batch.
     """
-    return _intersects_udf(_col(a), _col(b))
+    return _intersects_nd(_col(a), _col(b))
