@@ -57,3 +57,24 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_fill(spark: SparkSession, root: str) -> DataFrame:
     return A.batch_fill(envelopes(spark, root).select("queue_name", "batch_id"))
+
+
+# Reference SQL (DuckDB dialect) for jobs that need no envelope decoding.
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT message_id, count(*) AS receives,
+       max(TRY_CAST(approximate_receive_count AS INTEGER)) AS max_receive_count,
+       min(batch_id) AS first_batch_id, max(batch_id) AS last_batch_id,
+       min(sent_at) AS first_sent_at
+FROM arrivals GROUP BY message_id HAVING count(*) > 1
+"""
+
+BATCH_FILL_SQL = """
+WITH b AS (
+  SELECT string_split(event_source_arn, ':')[-1] AS queue_name, batch_id, count(*) AS n
+  FROM arrivals GROUP BY 1, 2)
+SELECT queue_name, count(*) AS n_batches, sum(n) AS n_records, max(n) AS max_records,
+       count(*) FILTER (WHERE n = 100) AS full_batches,
+       count(*) FILTER (WHERE n = 1) AS single_batches
+FROM b GROUP BY queue_name
+"""

@@ -91,3 +91,19 @@ def match_tiles_by_day(spark: SparkSession, root: str) -> DataFrame:
 def aoi_coverage(spark: SparkSession, root: str) -> DataFrame:
     aois, tiles, plan = _inputs(spark, root)
     return M.aoi_coverage(aois, spatial_join(aois, tiles, plan=plan))
+
+
+# Reference SQL (DuckDB dialect): the candidate pairs as a plain range join,
+# which the grid join must reproduce as a multiset.
+BBOX_CANDIDATE_PAIRS_SQL = """
+WITH a AS (SELECT pk_and_model, geometry_bbox AS b FROM aois),
+     t AS (SELECT pk_and_model, source_file, geometry_bbox AS b FROM tiles)
+SELECT a.pk_and_model AS aois, t.pk_and_model AS tile, t.source_file
+FROM a JOIN t
+  ON a.b.xmin <= t.b.xmax AND a.b.xmax >= t.b.xmin AND a.b.ymin <= t.b.ymax AND a.b.ymax >= t.b.ymin
+WHERE a.b IS NOT NULL AND t.b IS NOT NULL
+  AND NOT (isnan(a.b.xmin) OR isnan(a.b.ymin) OR isnan(a.b.xmax) OR isnan(a.b.ymax))
+  AND NOT (isnan(t.b.xmin) OR isnan(t.b.ymin) OR isnan(t.b.xmax) OR isnan(t.b.ymax))
+  AND a.b.xmin <= a.b.xmax AND a.b.ymin <= a.b.ymax
+  AND t.b.xmin <= t.b.xmax AND t.b.ymin <= t.b.ymax
+"""

@@ -98,3 +98,45 @@ def hot_source_files(spark: SparkSession, root: str) -> DataFrame:
 
 def heavy_aois(spark: SparkSession, root: str) -> DataFrame:
     return Q.heavy_aois(read_table(spark, root, "aois"))
+
+
+# Reference SQL (DuckDB dialect) for jobs that need no geometry decoding.
+
+DUPLICATE_AOI_IDS_SQL = """
+SELECT pk_and_model AS aois, count(*) AS n_rows,
+       count(DISTINCT geometry) + max(CASE WHEN geometry IS NULL THEN 1 ELSE 0 END) AS n_geometries
+FROM aois GROUP BY pk_and_model HAVING count(*) > 1
+"""
+
+DUPLICATE_TILE_ROWS_SQL = """
+WITH g AS (
+  SELECT source_file, count(*) AS n FROM tiles
+  GROUP BY pk_and_model, geometry, geometry_bbox, source_file, landed_at HAVING count(*) > 1)
+SELECT source_file, count(*) AS n_groups, sum(n - 1) AS n_extra_rows FROM g GROUP BY source_file
+"""
+
+HOT_SOURCE_FILES_SQL = """
+WITH f AS (
+  SELECT source_file, count(*) AS n_rows, count(DISTINCT landed_at) AS n_landings
+  FROM tiles GROUP BY source_file)
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, source_file) AS INTEGER) AS rank,
+       source_file, n_rows, n_rows / (SELECT count(*) FROM tiles)::DOUBLE AS share, n_landings
+FROM f ORDER BY n_rows DESC, source_file LIMIT 10
+"""
+
+TILE_DENSITY_GRID_SQL = """
+WITH u AS (
+  SELECT geometry_bbox AS b FROM tiles
+  WHERE geometry_bbox IS NOT NULL
+    AND geometry_bbox.xmin IS NOT NULL AND NOT isnan(geometry_bbox.xmin)
+    AND geometry_bbox.ymin IS NOT NULL AND NOT isnan(geometry_bbox.ymin)
+    AND geometry_bbox.xmax IS NOT NULL AND NOT isnan(geometry_bbox.xmax)
+    AND geometry_bbox.ymax IS NOT NULL AND NOT isnan(geometry_bbox.ymax)
+    AND geometry_bbox.xmin <= geometry_bbox.xmax AND geometry_bbox.ymin <= geometry_bbox.ymax),
+x AS (
+  SELECT unnest(range(CAST(floor(b.xmin) AS BIGINT), CAST(floor(b.xmax) AS BIGINT) + 1)) AS cell_x,
+         CAST(floor(b.ymin) AS BIGINT) AS y0, CAST(floor(b.ymax) AS BIGINT) AS y1 FROM u),
+c AS (SELECT cell_x, unnest(range(y0, y1 + 1)) AS cell_y FROM x)
+SELECT CAST(cell_x AS INTEGER) AS cell_x, CAST(cell_y AS INTEGER) AS cell_y, count(*) AS n_tiles
+FROM c GROUP BY 1, 2
+"""
