@@ -25,8 +25,11 @@ from tilewatch.sources.tables import read_table, scan_aois, table_path
 
 
 def write_keyed(df: DataFrame, path: str, keys: list) -> str:
-    """zstd Parquet partitioned by ``keys``; only the partitions present are replaced."""
-    (df.write.mode("overwrite").partitionBy(*keys)
+    """zstd Parquet partitioned by ``keys``; only the partitions present are replaced.
+
+    Rows are first hash-partitioned by the keys so each key's folder gets one file.
+    """
+    (df.repartition(*keys).write.mode("overwrite").partitionBy(*keys)
        .option("partitionOverwriteMode", "dynamic")
        .option("compression", "zstd")
        .option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
@@ -65,7 +68,10 @@ def process_receives(spark: SparkSession, arrivals: DataFrame, aois: DataFrame,
     unit = list(unit)
     plan = plan_grid(aois)
     messages, entries = R.messages_and_entries(arrivals)
-    status = R.message_status(messages, entries, tiles).checkpoint()
+    # Cut lineage once: every later step reads the per-message status.  Persisting
+    # first lets the checkpoint write reuse the computed rows instead of recomputing.
+    status = R.message_status(messages, entries, tiles).persist()
+    status = status.checkpoint()
     rows = R.good_tiles(entries, status, tiles)
     matches = R.unit_matches(aois, rows, unit, plan=plan)
     results = f"{out}/intersects"
