@@ -70,8 +70,9 @@ def process_receives(spark: SparkSession, arrivals: DataFrame, aois: DataFrame,
     messages, entries = R.messages_and_entries(arrivals)
     # Cut lineage once: every later step reads the per-message status.  Persisting
     # first lets the checkpoint write reuse the computed rows instead of recomputing.
-    status = R.message_status(messages, entries, tiles).persist()
-    status = status.checkpoint()
+    computed = R.message_status(messages, entries, tiles).persist()
+    status = computed.checkpoint()
+    computed.unpersist()
     rows = R.good_tiles(entries, status, tiles)
     matches = R.unit_matches(aois, rows, unit, plan=plan)
     results = f"{out}/intersects"
