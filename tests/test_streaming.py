@@ -11,7 +11,7 @@ from tilewatch.streaming import jobs as SJ
 
 
 def _rows(df):
-    return Counter(tuple(r) for r in df.collect())
+    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
 
 
 def test_stream_run_metrics_equals_batch(spark, sf001):
