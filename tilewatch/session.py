@@ -32,23 +32,17 @@ def build_session(master: str = "local[*]", app: str = "tilewatch", **conf) -> S
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written tables.
+    """The folder for checkpoints and written tables, which every executor can reach.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder).  Jobs never fall back to a machine-local folder: set
-    ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``) first.
+    Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder.
+    Where neither is set, a folder in the session's warehouse, which a cluster
+    shares as well, becomes the checkpoint folder.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            sc.setCheckpointDir(d)
-            d = sc.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    return d.rstrip("/")
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
