@@ -15,11 +15,12 @@ from itertools import cycle
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewatch.llm.tables import save, with_total_before
-from tilewatch.llm.words import WORD
+from tilewatch.llm.words import WORD, find_words
 
 
 def fill_targets(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
@@ -100,3 +101,23 @@ def mix_sources(docs: DataFrame, weights=(5, 2, 1), total: float = 1.5, most: in
     rows = rows.withColumn("taken", (F.col("rough") * F.col("size") + change).cast("long"))
     copies = F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
     return rows.select("doc_id", "size", "source_size", "target", "rate", copies.alias("copies"), "taken")
+
+
+def take_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as it has copies, the last one cut to the words that are left.
+
+    ``mix`` is the result of ``mix_sources(docs)``; columns stay as they are.
+    """
+    @F.udf("string", useArrow=True)
+    def first_words(text: str, n: int):
+        if text is None:
+            return None
+        words = find_words(pa.array([text]))
+        return text.encode()[:int(words.ends[n - 1])].decode()
+
+    taken = mix.where("taken > 0").select(F.col("doc_id").alias("_of"), F.col("size").alias("_size"), F.col("taken").alias("_taken"),
+                                          F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).distinct()
+    docs = docs.join(taken, F.col("doc_id") == F.col("_of"))
+    left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
+    part = first_words(F.when(left < F.col("_size"), F.col("text")), left.cast("int"))
+    return docs.withColumn("text", F.coalesce(part, "text")).drop("_of", "_size", "_taken", "_copy")

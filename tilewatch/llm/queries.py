@@ -10,9 +10,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilewatch.llm.language import identify, is_held_out, learn_profiles
 from tilewatch.llm.mixing import mix_sources
+from tilewatch.llm.neighbours import nearest
 from tilewatch.llm.packing import pack
+from tilewatch.llm.pages import extract_text
+from tilewatch.llm.quality import score_quality
+from tilewatch.llm.repeats import digest_kept
 from tilewatch.llm.shards import assign_shards
+from tilewatch.llm.similar import similar_groups
 from tilewatch.llm.token_files import read_tokens, summarize_tokens, write_tokens
 from tilewatch.llm.tokens import read_tokenizer
 from tilewatch.session import run_dir
@@ -51,3 +57,35 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     shards = assign_shards(_table(spark, root, "documents"), 40)
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 nearest others of each vector whose ``vec_id`` is divisible by 50."""
+    return nearest(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts of all documents and whether rules and perplexity keep them."""
+    return score_quality(_table(spark, root, "documents"))
+
+
+def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of all documents without passages of 50 words that an earlier one holds."""
+    return digest_kept(_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of all pages."""
+    return extract_text(_table(spark, root, "pages"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of all documents with similar sets of 4-word shingles."""
+    return similar_groups(_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of all documents, by profiles learnt from three quarters of them."""
+    docs = _table(spark, root, "documents")
+    found = identify(docs.select("doc_id", "text"), learn_profiles(docs.where(~is_held_out())))
+    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")

@@ -186,8 +186,8 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; all rows, columns and other white space stay."""
     @F.udf("string", useArrow=True)
     def cut(text: str, spans: list):
-        if not spans:
-            return text
+        if text is None or not spans:
+            return None
         words = find_words(pa.array([text]))
         spans = pa.array([[{"start": s["start"], "run": s["run"]} for s in spans]], pa.list_(pa.struct([("start", pa.int32()), ("run", pa.int32())])))
         gone = covered_words(words, spans, size)
@@ -201,4 +201,4 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     _, spans = repeated_passages(docs, size)
     spans = spans.select(F.col("doc_id").alias("_of"), F.col("spans").alias("_spans"))
     docs = docs.join(spans, F.col("doc_id") == F.col("_of"), "left")
-    return docs.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut("text", "_spans"))).drop("_of", "_spans")
+    return docs.withColumn("text", F.coalesce(cut(F.when(F.col("_spans").isNotNull(), F.col("text")), "_spans"), F.col("text"))).drop("_of", "_spans")
