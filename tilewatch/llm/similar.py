@@ -127,10 +127,14 @@ def compare_members(members: DataFrame, texts: DataFrame, n: int, percent: int,
     n-grams.  Every chunk of open documents is compared with every chunk, two in
     a task; of the links it finds a task returns a spanning forest.
     """
-    by_hub = Window.partitionBy("hub")
-    members = members.withColumn("n", F.count("*").over(by_hub)).withColumn("n_open", F.sum("open").over(by_hub)).where(
-        "n_open > 0 and n > 2")
-    before = Window.partitionBy("hub", "open").orderBy("size", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    # Sorted by size, documents beyond a gap wider than similar sets can have need no comparison.
+    by_size = Window.partitionBy("hub").orderBy("size", "doc_id")
+    gap = (F.lag("size").over(by_size) * 100 < F.col("size") * percent).cast("int")
+    members = members.withColumn("gap", gap).withColumn("run", F.coalesce(F.sum("gap").over(by_size), F.lit(0)))
+    by_hub = Window.partitionBy("hub", "run")
+    members = members.withColumn("n", F.count_if(F.col("doc_id") != F.col("hub")).over(by_hub)).withColumn(
+        "n_open", F.sum("open").over(by_hub)).where("n_open > 0 and n > 1")
+    before = Window.partitionBy("hub", "run", "open").orderBy("size", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     members = members.withColumn("chunk", F.floor(F.sum("size").over(before) / chunk).cast("int"))
     last = F.max(F.when(F.col("open") == 1, F.col("chunk"))).over(by_hub)
     closed = F.max(F.when(F.col("open") == 0, F.col("chunk"))).over(by_hub)
@@ -138,8 +142,8 @@ def compare_members(members: DataFrame, texts: DataFrame, n: int, percent: int,
     # An open chunk meets all chunks, another one the open chunks; a cell is named by its two chunks in order.
     own = F.when(F.col("open") == 1, F.col("chunk")).otherwise(-1 - F.col("chunk"))
     others = F.when(F.col("open") == 1, F.sequence(-1 - F.col("closed"), F.col("last"))).otherwise(F.sequence(F.lit(0), F.col("last")))
-    cells = members.select("hub", "doc_id", own.alias("own"), F.explode(others).alias("other"))
-    cells = cells.select("hub", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    cells = members.select("hub", "run", "doc_id", own.alias("own"), F.explode(others).alias("other"))
+    cells = cells.select("hub", "run", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
     def compare(cell: pa.Table) -> pa.Table:
         ids = cell.column("doc_id").to_numpy()
@@ -147,7 +151,7 @@ def compare_members(members: DataFrame, texts: DataFrame, n: int, percent: int,
         at = np.flatnonzero(forest != np.arange(len(ids)))
         return pa.table({"a": ids[at], "b": ids[forest[at]]})
 
-    return cells.join(texts, "doc_id").groupBy("hub", "i", "j").applyInArrow(compare, "a long, b long")
+    return cells.join(texts, "doc_id").groupBy("hub", "run", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def similar_forest(sets: list[np.ndarray], percent: int) -> np.ndarray:
