@@ -142,8 +142,19 @@ def compare_members(members: DataFrame, texts: DataFrame, n: int, percent: int,
     # An open chunk meets all chunks, another one the open chunks; a cell is named by its two chunks in order.
     own = F.when(F.col("open") == 1, F.col("chunk")).otherwise(-1 - F.col("chunk"))
     others = F.when(F.col("open") == 1, F.sequence(-1 - F.col("closed"), F.col("last"))).otherwise(F.sequence(F.lit(0), F.col("last")))
-    cells = members.select("hub", "run", "doc_id", own.alias("own"), F.explode(others).alias("other"))
-    cells = cells.select("hub", "run", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    cells = members.select("hub", "run", "doc_id", "size", "open", own.alias("own"), F.explode(others).alias("other"))
+    cells = cells.select("hub", "run", "doc_id", "size", "open", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+    cell_of = ["hub", "run", "i", "j"]
+
+    def measure(batches):
+        for block in text_blocks(batches):
+            rows = [count_buckets(x) for x in ngram_sets(block.column("text"), n)]
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(rows, pa.binary())], ["doc_id", "buckets"])
+
+    def choose(cell: pa.Table) -> pa.Table:
+        rows = [cell.column(c).to_numpy(zero_copy_only=False) for c in ("size", "open", "buckets")]
+        return cell.filter(pa.array(may_link(*rows, percent))).select([*cell_of, "doc_id"])
 
     def compare(cell: pa.Table) -> pa.Table:
         ids = cell.column("doc_id").to_numpy()
@@ -151,7 +162,41 @@ def compare_members(members: DataFrame, texts: DataFrame, n: int, percent: int,
         at = np.flatnonzero(forest != np.arange(len(ids)))
         return pa.table({"a": ids[at], "b": ids[forest[at]]})
 
-    return cells.join(texts, "doc_id").groupBy("hub", "run", "i", "j").applyInArrow(compare, "a long, b long")
+    buckets = texts.mapInArrow(measure, "doc_id long, buckets binary")
+    chosen = cells.join(buckets, "doc_id").groupBy(*cell_of).applyInArrow(choose, "hub long, run long, i int, j int, doc_id long")
+    return save(chosen, "chosen-members").join(texts, "doc_id").groupBy(*cell_of).applyInArrow(compare, "a long, b long")
+
+
+def count_buckets(grams: np.ndarray) -> bytes:
+    """How many n-grams fall into each of some buckets, about one for four; empty if a count needs over a byte."""
+    buckets = 1 << max(4, (len(grams) // 4).bit_length())
+    counts = np.bincount((grams % np.uint64(buckets)).astype(np.int64), minlength=buckets)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else b""
+
+
+def may_link(sizes: np.ndarray, opens: np.ndarray, buckets: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar to another one, one of the two being open.
+
+    Two sets have at most the smaller count of each bucket in common.
+    """
+    order = np.argsort(sizes, kind="stable")
+    sizes, opens, buckets = sizes[order], opens[order], [np.frombuffer(buckets[i], np.uint8).astype(np.int32) for i in order]
+    out = np.zeros(len(sizes), bool)
+    ends = np.searchsorted(sizes * percent, sizes * 100, "right")
+    for i, own in enumerate(buckets):
+        for length in {len(x) for x in buckets[i + 1:ends[i]]}:
+            at = np.array([j for j in range(i + 1, ends[i]) if len(buckets[j]) == length and (opens[i] or opens[j])], int)
+            if not len(at):
+                continue
+            both = np.full(len(at), sizes[i])
+            if length and len(own):
+                width = min(length, len(own))  # larger counts fold to fewer buckets
+                others = np.stack([buckets[j] for j in at]).reshape(len(at), -1, width).sum(axis=1)
+                both = np.minimum(others, own.reshape(-1, width).sum(axis=0)).sum(axis=1)
+            near = both * (100 + percent) >= percent * (sizes[i] + sizes[at])
+            out[at[near]] = True
+            out[i] |= near.any()
+    return out[np.argsort(order)]
 
 
 def similar_forest(sets: list[np.ndarray], percent: int) -> np.ndarray:
