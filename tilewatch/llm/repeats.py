@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilewatch.llm.tables import save
+from tilewatch.llm.tables import drop_saved, save
 from tilewatch.llm.words import Words, find_words, hash_windows, hash_words, mix, ragged, text_blocks
 
 #: Difference covers by period: every difference of two positions occurs among the residues.
@@ -80,7 +80,7 @@ def _in_order(block: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, Words,
 def repeated_passages(docs: DataFrame, size: int = 50) -> tuple[DataFrame, DataFrame]:
     """Windows of ``size`` words that also start in a document with a smaller ``doc_id``.
 
-    Returns ``candidates`` (``doc_id, text``: the documents that share an
+    Returns ``candidates`` (``doc_id, text`` and more: the documents that share an
     anchor) and ``spans`` (``doc_id`` and ``spans``, an array of ``start`` and
     ``run``: the windows from word ``start`` on, ``run`` of them).  Windows are
     judged on the texts as given.  Rows with equal ``doc_id`` do not repeat
@@ -133,7 +133,7 @@ def repeated_passages(docs: DataFrame, size: int = 50) -> tuple[DataFrame, DataF
 
     found = candidates.mapInArrow(windows, ROW).withColumn("low", F.min("doc_id").over(by_hash)).where("known or low < doc_id")
     spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "run")).alias("spans"))
-    return candidates.select("doc_id", "text"), spans
+    return candidates, spans
 
 
 def covered_words(words: Words, spans: pa.ListArray, size: int) -> np.ndarray:
@@ -175,7 +175,7 @@ def digest_kept(docs: DataFrame, size: int = 50) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
     candidates, spans = repeated_passages(docs, size)
-    cut = candidates.join(spans, "doc_id").mapInArrow(digest, result).select(
+    cut = candidates.select("doc_id", "text").join(spans, "doc_id").mapInArrow(digest, result).select(
         "doc_id", "n_words", F.col("n_removed").alias("removed"), F.col("kept_sha256").alias("sha")).dropDuplicates()
     whole = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(digest, result)
     return whole.join(cut, ["doc_id", "n_words"], "left").select(
@@ -198,7 +198,9 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
             done = int(words.starts[first + n]) if first + n < len(gone) else int(words.ends[-1])
         return b"".join([*out, data[done:]]).decode()
 
-    _, spans = repeated_passages(docs, size)
+    candidates, found = repeated_passages(docs, size)
+    spans = save(found, "repeated-spans")
+    drop_saved(candidates)
     spans = spans.select(F.col("doc_id").alias("_of"), F.col("spans").alias("_spans"))
     docs = docs.join(spans, F.col("doc_id") == F.col("_of"), "left")
     return docs.withColumn("text", F.coalesce(cut(F.when(F.col("_spans").isNotNull(), F.col("text")), "_spans"), F.col("text"))).drop("_of", "_spans")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewatch.llm.components import connected_components
-from tilewatch.llm.tables import save
+from tilewatch.llm.tables import drop_saved, save
 from tilewatch.llm.words import find_words, hash_windows, hash_words, mix, text_blocks
 
 #: N-grams that are told apart as frequent: the most frequent ones of the corpus, which every task gets.
@@ -279,5 +279,7 @@ def similar_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     components = connected_components(links.union(second))
 
     equal = equal.join(components, F.col("first") == F.col("node"), "left").select("x", "y", "size", F.coalesce("component", "first").alias("component"))
-    return sets.join(equal, ["x", "y", "size"], "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+    groups = save(sets.join(equal, ["x", "y", "size"], "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")), "similar-groups")
+    drop_saved(sets, met, texts)
+    return groups

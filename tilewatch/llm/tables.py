@@ -13,7 +13,17 @@ def save(df: DataFrame, name: str, kind: str = "parquet", **options) -> DataFram
     repeat its work nor depend on executors that held it."""
     path = run_dir(df.sparkSession, name)
     df.write.format(kind).options(**options).save(path)
-    return df.sparkSession.read.schema(df.schema).format(kind).load(path)
+    table = df.sparkSession.read.schema(df.schema).format(kind).load(path)
+    table.saved_at = path
+    return table
+
+
+def drop_saved(*tables: DataFrame) -> None:
+    """Delete tables that ``save`` wrote, once nothing reads them any more."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table.saved_at)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def with_total_before(df: DataFrame, keys: list[str], order: str, value: Column | int, name: str,
