@@ -212,7 +212,7 @@ def decode(buf) -> Geometry:
 def try_decode(buf):
     try:
         return decode(buf)
-    except (InvalidWKB, struct.error, ValueError):
+    except (InvalidWKB, struct.error, ValueError, RecursionError):
         return None
 
 
@@ -310,7 +310,9 @@ class Prepared:
 
 def _ranges(sorted_lo, width, qlo, qhi):
     """Index pairs (query, item) with item.lo in [qlo - width, qhi], items sorted by lo."""
-    lo = np.searchsorted(sorted_lo, qlo - width, side="left")
+    # Both roundings go outwards, so an item that just reaches the query stays in range.
+    reach = np.nextafter(qlo - np.nextafter(width, np.inf), -np.inf)
+    lo = np.searchsorted(sorted_lo, reach, side="left")
     hi = np.searchsorted(sorted_lo, qhi, side="right")
     counts = hi - lo
     total = int(counts.sum())

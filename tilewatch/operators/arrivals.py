@@ -174,7 +174,7 @@ def late_arrivals(envelopes: DataFrame, paths: DataFrame, threshold_s: float = 6
     sent = envelopes.groupBy("message_id").agg(F.min("sent_at").alias("sent_at"),
                                                F.min("queue_name").alias("queue_name"))
     out = ev.join(sent, "message_id").withColumn(
-        "delay_s", F.unix_micros("sent_at") / 1e6 - F.unix_micros("event_time_min") / 1e6)
+        "delay_s", (F.unix_micros("sent_at") - F.unix_micros("event_time_min")) / 1e6)
     return out.where(F.col("delay_s") > threshold_s).select(
         "message_id", "queue_name", "event_time_min", "sent_at", "delay_s")
 

@@ -188,10 +188,14 @@ def throughput_per_minute(parsed: DataFrame, tiles: DataFrame) -> DataFrame:
                          & (versions["landed_at"] <= entries["received_at"]), "left")
                    .groupBy("_e", "notice_id", "received_at")
                    .agg(F.max_by("rows", "landed_at").alias("rows")))
-    per_min = asof.groupBy(F.date_trunc("minute", "received_at").alias("minute")).agg(
-        F.count_distinct("notice_id").alias("n_notices"),
-        F.count(F.lit(1)).alias("n_files"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("n_tiles"))
+    minute = F.date_trunc("minute", "received_at").alias("minute")
+    files = asof.groupBy(minute).agg(F.count(F.lit(1)).alias("n_files"), F.sum("rows").alias("n_tiles"))
+    # A notice that lists no file still counts.
+    notices = parsed.where(F.col("status") == "succeeded").groupBy(minute).agg(
+        F.count_distinct("notice_id").alias("n_notices"))
+    per_min = notices.join(files, "minute", "left").select(
+        "minute", "n_notices", F.coalesce("n_files", F.lit(0).cast("long")).alias("n_files"),
+        F.coalesce("n_tiles", F.lit(0)).cast("long").alias("n_tiles"))
     return per_min.withColumn("tiles_per_s", F.col("n_tiles") / F.lit(60.0))
 
 

@@ -173,13 +173,11 @@ def duplicate_aoi_ids(aois: DataFrame) -> DataFrame:
 
 
 def _simple_fold(ch: str) -> str:
-    up = ch.upper()
-    if len(up) == 1:
-        low = up.lower()
-        if len(low) == 1:
-            return low
-    low = ch.lower()
-    return low if len(low) == 1 else ch
+    """Case folding to one character; where full folding gives several, the lower-case form if it is one."""
+    for folded in (ch.casefold(), ch.lower()):
+        if len(folded) == 1:
+            return folded
+    return ch
 
 
 @pandas_udf(StringType())
@@ -227,13 +225,12 @@ def bbox_size_quantiles(tables: dict, box: str = "geometry_bbox",
                       F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"), "max")
 
 
-def tile_density_grid(tiles: DataFrame, cell: float = 1.0, box: str = "geometry_bbox",
-                      limit: float = 1.0e5) -> DataFrame:
+def tile_density_grid(tiles: DataFrame, cell: float = 1.0, box: str = "geometry_bbox") -> DataFrame:
     """Tiles per grid cell (default one degree), counting a tile in every cell it covers."""
     b = F.col(box)
 
     def idx(v):
-        return F.floor(F.least(F.greatest(v, F.lit(-limit)), F.lit(limit)) / F.lit(cell)).cast("int")
+        return F.floor(v / F.lit(cell)).cast("int")
 
     cells = (tiles.where(B.usable(b))
                   .select(F.explode(F.sequence(idx(b["xmin"]), idx(b["xmax"]))).alias("cell_x"),

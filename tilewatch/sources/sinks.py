@@ -52,6 +52,26 @@ def _local(path: str):
     return fs.FileSystem.from_uri(path)
 
 
+#: PROJJSON of geographic coordinates on the WGS 84 ellipsoid, without its id.
+WGS84 = {
+    "$schema": "https://proj.org/schemas/v0.7/projjson.schema.json",
+    "type": "GeographicCRS",
+    "name": "WGS 84",
+    "datum": {
+        "type": "GeodeticReferenceFrame",
+        "name": "World Geodetic System 1984",
+        "ellipsoid": {"name": "WGS 84", "semi_major_axis": 6378137, "inverse_flattening": 298.257223563},
+    },
+    "coordinate_system": {
+        "subtype": "ellipsoidal",
+        "axis": [
+            {"name": "Geodetic latitude", "abbreviation": "Lat", "direction": "north", "unit": "degree"},
+            {"name": "Geodetic longitude", "abbreviation": "Lon", "direction": "east", "unit": "degree"},
+        ],
+    },
+}
+
+
 def geo_metadata(bbox, srid: int = 4326, geometry: str = "geometry",
                  box: str = "geometry_bbox") -> bytes:
     """GeoParquet 1.1 file metadata: WKB encoding, CRS, file bbox and covering column."""
@@ -62,7 +82,7 @@ def geo_metadata(bbox, srid: int = 4326, geometry: str = "geometry",
             geometry: {
                 "encoding": "WKB",
                 "geometry_types": [],
-                "crs": {"id": {"authority": "EPSG", "code": srid}},
+                "crs": {**WGS84, "id": {"authority": "EPSG", "code": srid}},
                 "covering": {"bbox": {k: [box, k] for k in ("xmin", "ymin", "xmax", "ymax")}},
             }
         },
@@ -85,10 +105,15 @@ def write_geoparquet(df: DataFrame, path: str, srid: int = 4326, file_col: str |
     Without ``file_col`` each partition becomes one file.  With it, rows are
     grouped by that integer column, and each group becomes one file named
     after it (callers hash-partition by it first).  ``float32_bbox`` stores
-    the box fields as float32; callers round them outwards first.
+    the box fields as float32; callers round them outwards first.  ``path``
+    must be new: files of an earlier write would be read along with these.
     """
     cols = [c for c in df.columns if c != file_col]
     target = path.rstrip("/")
+    context = df.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(target)
+    if folder.getFileSystem(context._jsc.hadoopConfiguration()).exists(folder):
+        raise FileExistsError(f"{target} exists; write to a new folder")
 
     def write(batches):
         import uuid as _uuid
