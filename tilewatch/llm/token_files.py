@@ -48,12 +48,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The documents of written files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids``.
 
     A filter on ``doc_id`` reaches the files and prunes by their statistics.
+    Only the parts' totals, one row for each writing task, are broadcast.
     """
     rows = spark.read.schema(FILE_ROW).orc(path)
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    return rows.join(parts, "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(parts), "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def summarize_tokens(rows: DataFrame) -> DataFrame:
