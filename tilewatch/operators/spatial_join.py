@@ -145,18 +145,14 @@ def plan_grid(aois: DataFrame, box: str = "geometry_bbox", geometry: str | None
                     aoi_cell_rows=n_rows, aoi_cell_bytes=size)
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Give a tile input that arrives in fewer partitions than the cluster has
+def spread(scan: DataFrame) -> DataFrame:
+    """Give a tile table that is read in fewer partitions than the cluster has
     cores (one large row group, a single small file) enough parallelism for the
-    exact test.  Inputs read from many files keep their scan partitioning and
-    are not shuffled."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    try:
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if parts < cores else df
+    exact test.  Tables of many files keep their scan partitioning and are not
+    shuffled.  Only for plain scans: counting the partitions of a joined or
+    grouped input would run its shuffles."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
@@ -172,7 +168,6 @@ def bbox_join(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None,
         plan = plan_grid(aois, box=box, cell_size=cell_size)
     a = _prefixed(aois, "aoi_").where(B.usable(F.col("aoi_" + box)))
     t = _prefixed(tiles, "tile_").where(B.usable(F.col("tile_" + box)))
-    t = _spread(t)
     abox, tbox = F.col("aoi_" + box), F.col("tile_" + box)
 
     a = a.withColumn("_alvl", _level(abox, plan))

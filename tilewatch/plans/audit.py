@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tilewatch.functions.notices import parse_notices as _parse_notices
 from tilewatch.operators import arrivals as A
 from tilewatch.operators import audit as U
+from tilewatch.session import run_dir
+from tilewatch.sources.sinks import write_keyed
 from tilewatch.sources.tables import read_table
 
 
@@ -44,8 +46,12 @@ def message_outcomes(spark: SparkSession, root: str) -> DataFrame:
                               read_table(spark, root, "attempts"))
 
 
-def retry_or_dead_letter(spark: SparkSession, root: str) -> DataFrame:
-    return U.retry_or_dead_letter(read_table(spark, root, "attempts"))
+def retry_or_dead_letter(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Messages without a success, written as a table of dead letters
+    (``state=dead_letter``) and one of messages to try again (``state=retry``)."""
+    states = U.retry_or_dead_letter(read_table(spark, root, "attempts"))
+    path = write_keyed(states, out or run_dir(spark, "retry_or_dead_letter"), ["state"], gather=False)
+    return spark.read.schema(states.schema).parquet(path).select(states.columns)
 
 
 def error_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewatch.operators import matching as M
-from tilewatch.operators.spatial_join import plan_grid, spatial_join
+from tilewatch.operators.spatial_join import plan_grid, spatial_join, spread
+from tilewatch.schemas import TILE
 from tilewatch.session import run_dir
 from tilewatch.sources.sinks import write_parquet
-from tilewatch.sources.tables import read_matches, read_table
+from tilewatch.sources.tables import read_matches, scan_aois, scan_features, table_path
 
 
 def _inputs(spark: SparkSession, root: str):
-    aois = read_table(spark, root, "aois")
-    tiles = read_table(spark, root, "tiles")
+    aois = scan_aois(spark, table_path(root, "aois"))
+    tiles = spread(scan_features(spark, table_path(root, "tiles"), schema=TILE))
     return aois, tiles, plan_grid(aois)
 
 

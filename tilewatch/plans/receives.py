@@ -9,61 +9,35 @@ with dynamic partition overwrite, so a replay replaces, never duplicates.
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.parquet as pq
+import zlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tilewatch.functions.notices import parse_notices
 from tilewatch.operators import audit as U
 from tilewatch.operators import receives as R
-from tilewatch.operators.spatial_join import plan_grid
-from tilewatch.schemas import NOTICE
-from tilewatch.session import run_dir
-from tilewatch.sources.sinks import ROW_GROUP_ROWS, _local, write_geoparquet
-from tilewatch.sources.tables import read_table, scan_aois, table_path
-
-
-def write_keyed(df: DataFrame, path: str, keys: list) -> str:
-    """zstd Parquet partitioned by ``keys``; only the partitions present are replaced.
-
-    Rows are first hash-partitioned by the keys so each key's folder gets one file.
-    """
-    (df.repartition(*keys).write.mode("overwrite").partitionBy(*keys)
-       .option("partitionOverwriteMode", "dynamic")
-       .option("compression", "zstd")
-       .option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
-       .parquet(path))
-    return path
-
-
-def _empty_results(spark: SparkSession, units: DataFrame, out: str, keys: list) -> None:
-    """Receives that succeeded with no match still get a (zero-row) result file."""
-    empty = units.select(*keys)
-    if not empty.take(1):
-        return
-
-    def write(batches):
-        schema = pa.schema([("aois", pa.string()), ("tiles", pa.list_(pa.string())),
-                            ("n_tiles", pa.int64())])
-        for b in batches:
-            for row in b.to_pylist():
-                leaf = "/".join(f"{k}={row[k]}" for k in keys)
-                fs, base = _local(f"{out}/{leaf}")
-                fs.create_dir(base, recursive=True)
-                with fs.open_output_stream(f"{base}/part-empty.parquet") as f:
-                    pq.write_table(schema.empty_table(), f, compression="zstd")
-                yield pa.RecordBatch.from_pylist([{"n": 1}], schema=pa.schema([("n", pa.int64())]))
-
-    empty.mapInArrow(write, "n long").agg(F.count(F.lit(1))).first()
+from tilewatch.operators.spatial_join import plan_grid, spread
+from tilewatch.plans.audit import retry_or_dead_letter
+from tilewatch.schemas import MATCH, NOTICE
+from tilewatch.session import run_dir, shared_dir
+from tilewatch.sources.sinks import publish_geoparquet, write_geoparquet, write_keyed
+from tilewatch.sources.tables import current_version, read_table, scan_aois, table_path
 
 
 def process_receives(spark: SparkSession, arrivals: DataFrame, aois: DataFrame,
-                     tiles: DataFrame, out: str, unit: tuple = ("batch_id",)) -> dict:
+                     tiles: DataFrame, out: str, unit: tuple = ("batch_id",),
+                     before_notices: Callable | None = None) -> dict:
     """Run the matcher over every receive (or every message when ``unit`` is
     (batch_id, message_id)) and write results, notices, attempts and acks under ``out``.
 
-    Returns the DataFrames written, read back from storage.
+    A result folder holds, besides its matches, one row of each unit without
+    subscription and tiles.  So every receive that is processed replaces its
+    earlier result, also when it now fails or matches nothing.
+    ``before_notices`` runs once the results are written.  Returns the
+    DataFrames written, read back from storage.
     """
     unit = list(unit)
     plan = plan_grid(aois)
@@ -73,45 +47,44 @@ def process_receives(spark: SparkSession, arrivals: DataFrame, aois: DataFrame,
     computed = R.message_status(messages, entries, tiles).persist()
     status = computed.checkpoint()
     computed.unpersist()
-    rows = R.good_tiles(entries, status, tiles)
-    matches = R.unit_matches(aois, rows, unit, plan=plan)
+    rows = R.good_tiles(entries, status, spread(tiles))
+    matches = R.unit_matches(aois, rows, unit, plan=plan).select("aois", "tiles", "n_tiles", *unit)
+    processed = status.select(*unit).distinct().select(
+        F.lit(None).cast("string").alias("aois"), F.lit(None).cast("array<string>").alias("tiles"),
+        F.lit(0).cast("long").alias("n_tiles"), *unit)
     results = f"{out}/intersects"
-    write_keyed(matches.select("aois", "tiles", "n_tiles", *unit), results, unit)
-    ok_units = status.where(~F.col("failed") & (F.size("source_files") > 0)).select(*unit).distinct()
-    schema = _result_schema(unit)
-    written = spark.read.schema(schema).parquet(results).select(*unit).distinct()
-    _empty_results(spark, ok_units.join(written, unit, "left_anti"), results, unit)
-    if unit == ["batch_id"]:
-        notices = R.notice_rows(status, out)
-    else:
-        notices = _per_message_notices(status, out)
+    write_keyed(matches.unionByName(processed), results, ["batch_id"])
+    if before_notices is not None:
+        before_notices()
+    notices = R.notice_rows(status, out) if unit == ["batch_id"] else _per_message_notices(status, out)
     write_keyed(notices, f"{out}/notices", ["batch_id"])
     write_keyed(R.attempt_rows(status), f"{out}/attempts", ["batch_id"])
     write_keyed(status.select("batch_id").distinct().withColumn("acked_at", F.current_timestamp()),
                 f"{out}/acks", ["batch_id"])
     return {
         "status": status,
-        "results": spark.read.schema(schema).parquet(results),
+        "results": read_results(spark, out, unit),
         "notices": spark.read.schema(NOTICE).parquet(f"{out}/notices"),
     }
 
 
-def _result_schema(unit: list) -> StructType:
-    fields = [StructField("aois", StringType()), StructField("tiles", ArrayType(StringType())),
-              StructField("n_tiles", LongType())]
+def read_results(spark: SparkSession, out: str, unit: list) -> DataFrame:
+    """The matches that :func:`process_receives` wrote under ``out``."""
     types = {"batch_id": LongType(), "message_id": StringType()}
-    return StructType(fields + [StructField(k, types[k]) for k in unit])
+    schema = StructType(MATCH.fields + [StructField("n_tiles", LongType())]
+                        + [StructField(k, types[k]) for k in unit])
+    return spark.read.schema(schema).parquet(f"{out}/intersects").where("n_tiles > 0")
 
 
 def _per_message_notices(status: DataFrame, out: str) -> DataFrame:
-    ok = status.where(~F.col("failed")).select(
-        "batch_id", "message_id", F.lit("succeeded").alias("status"), "source_files",
-        R.result_path(out, ["batch_id", "message_id"]).alias("s3_output_path"),
-        F.lit(None).cast("string").alias("error"))
-    bad = status.where(F.col("failed")).select(
-        "batch_id", "message_id", F.lit("failed").alias("status"), "source_files",
-        F.lit(None).cast("string").alias("s3_output_path"), "error")
-    return ok.unionByName(bad)
+    return status.select(
+        "batch_id", "message_id", F.when(F.col("failed"), "failed").otherwise("succeeded").alias("status"),
+        "source_files", F.when(~F.col("failed"), R.result_path(out)).alias("s3_output_path"), "error")
+
+
+def receives_dir(spark: SparkSession, root: str) -> str:
+    """Where a session keeps the replayed receives of the folder ``root``."""
+    return f"{shared_dir(spark)}/tilewatch/receives/{zlib.crc32(root.rstrip('/').encode()):08x}"
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -120,17 +93,21 @@ def _inputs(spark: SparkSession, root: str):
 
 
 def compare_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Replay every recorded receive; one result row per (receive, subscription id)."""
+    """Replay every recorded receive; one result row per (receive, subscription id).
+
+    A replay writes to the same place, which :func:`success_notices` names.
+    """
     arrivals, aois, tiles = _inputs(spark, root)
-    done = process_receives(spark, arrivals, aois, tiles, out or run_dir(spark, "compare_batches"))
-    return done["results"].select("batch_id", "aois", "tiles", "n_tiles")
+    done = process_receives(spark, arrivals, aois, tiles, out or receives_dir(spark, root))
+    replayed = done["status"].select("batch_id").distinct()
+    return done["results"].join(replayed, "batch_id", "left_semi").select("batch_id", "aois", "tiles", "n_tiles")
 
 
-def success_notices(spark: SparkSession, root: str) -> DataFrame:
+def success_notices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The success notice of each receive, with the path that :func:`compare_batches` writes its result to."""
     arrivals, _, tiles = _inputs(spark, root)
     messages, entries = R.messages_and_entries(arrivals)
-    return R.success_notices(R.message_status(messages, entries, tiles),
-                             run_dir(spark, "compare_batches"))
+    return R.success_notices(R.message_status(messages, entries, tiles), out or receives_dir(spark, root))
 
 
 def failure_notices(spark: SparkSession, root: str) -> DataFrame:
@@ -176,8 +153,7 @@ def drain_retries(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Process each message waiting for retry once, alone; dead-letter a message whose
     tenth attempt fails."""
     arrivals, aois, tiles = _inputs(spark, root)
-    attempts = read_table(spark, root, "attempts")
-    waiting = U.retry_or_dead_letter(attempts).where(F.col("state") == "retry")
+    waiting = retry_or_dead_letter(spark, root).where(F.col("state") == "retry")
     one = (arrivals.join(waiting.select("message_id", "failed_attempts"), "message_id")
                    .groupBy("message_id")
                    .agg(F.min_by(F.struct(*[c for c in arrivals.columns if c != "message_id"]),
@@ -197,13 +173,14 @@ def drain_retries(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def publish_subscriptions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Turn the places boundaries into a subscription GeoParquet dataset (EPSG:4326)."""
+    """Turn the places boundaries into a subscription GeoParquet dataset (EPSG:4326)
+    that replaces the one published at ``out`` before."""
     from tilewatch.operators.publishing import places_to_subscriptions
 
     subs = places_to_subscriptions(read_table(spark, root, "places"))
     path = out or f"{run_dir(spark, 'publish_subscriptions')}/subs/subscriptions.parquet"
-    write_geoparquet(subs, path)
-    return spark.read.schema(subs.schema).parquet(path)
+    publish_geoparquet(subs, path)
+    return spark.read.schema(subs.schema).parquet(current_version(spark, path))
 
 
 def split_tile_files(spark: SparkSession, root: str, out: str | None = None,
@@ -220,20 +197,17 @@ def split_tile_files(spark: SparkSession, root: str, out: str | None = None,
                                            F.col("_metadata.file_path").alias("file"))
 
 
-def consume_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Consumer side: read the notice table a run published, load the result files
-    its success notices point to, and flatten them to (subscription, tile) pairs."""
-    base = out or run_dir(spark, "consume_results")
-    process_receives(spark, read_table(spark, root, "arrivals"),
-                     scan_aois(spark, table_path(root, "aois")),
-                     read_table(spark, root, "tiles"), base)
-    notices = spark.read.schema(NOTICE).parquet(f"{base}/notices")
-    ok = notices.where((F.col("status") == "succeeded") & F.col("s3_output_path").isNotNull())
-    results = (spark.read.schema(_result_schema(["batch_id"])).parquet(f"{base}/intersects")
-                    .withColumn("s3_output_path", R.result_path(base, ["batch_id"])))
-    loaded = results.join(ok.select("s3_output_path"), "s3_output_path", "left_semi")
-    return loaded.select("batch_id", "s3_output_path", "aois",
-                         F.explode("tiles").alias("tile"))
+def consume_results(spark: SparkSession, root: str) -> DataFrame:
+    """Consumer side: load the result files that delivered success notices point to
+    and flatten them to (result file, subscription, tile) rows.
+
+    A file named by several notices is loaded once; rows and tiles that a file
+    repeats stay repeated.
+    """
+    notices = parse_notices(read_table(spark, root, "notices"))
+    named = notices.where("status = 'succeeded'").select(F.col("s3_output_path").alias("path"))
+    return (read_table(spark, root, "results").join(named, "path", "left_semi")
+            .select("path", "aois", F.explode("tiles").alias("tile")))
 
 
 def replace_subscriptions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -253,14 +227,14 @@ def replace_subscriptions(spark: SparkSession, root: str, out: str | None = None
     cut = arrivals.agg(F.percentile_approx("batch_id", F.lit(0.5)).alias("m")).first()["m"]
     cut = cut if cut is not None else 0
     aois = read_table(spark, root, "aois")
-    write_geoparquet(aois, subs)
+    publish_geoparquet(aois, subs)
     first = process_receives(spark, arrivals.where(F.col("batch_id") <= cut),
-                             scan_aois(spark, subs), tiles, f"{base}/v1")
-    write_geoparquet(repair_bboxes(aois.withColumn("source_file", F.lit(None).cast("string"))
+                             scan_aois(spark, current_version(spark, subs)), tiles, f"{base}/v1")
+    publish_geoparquet(repair_bboxes(aois.withColumn("source_file", F.lit(None).cast("string"))
                                        .withColumn("landed_at", F.lit(None).cast("timestamp")))
-                     .select(*aois.columns), f"{base}/subs_v2")
+                       .select(*aois.columns), subs)
     second = process_receives(spark, arrivals.where(F.col("batch_id") > cut),
-                              scan_aois(spark, f"{base}/subs_v2"), tiles, f"{base}/v2")
+                              scan_aois(spark, current_version(spark, subs)), tiles, f"{base}/v2")
     return (first["results"].withColumn("subscription_version", F.lit(1))
             .unionByName(second["results"].withColumn("subscription_version", F.lit(2)))
             .select("batch_id", "subscription_version", "aois", "tiles", "n_tiles"))

@@ -38,6 +38,9 @@ MATCH = StructType([
     StructField("tiles", ArrayType(StringType())),
 ])
 
+# Contents of delivered result files: the file's path with each of its rows.
+RESULT = StructType([StructField("path", StringType())] + MATCH.fields)
+
 NOTICE = StructType([
     StructField("batch_id", LongType()),
     StructField("message_id", StringType()),
@@ -99,4 +102,5 @@ TABLE_SCHEMAS = {
     "notices": DELIVERED_NOTICE,
     "objects": OBJECT,
     "places": PLACE,
+    "results": RESULT,
 }

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tilewatch.sources.tables import versions
+
 ROW_GROUP_ROWS = 100_000
 
 
@@ -29,16 +31,19 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def write_matches(matches: DataFrame, root: str, batch_id: int | None = None,
-                  name: str | None = None) -> str:
-    """Write one batch's result under ``<root>/intersects/``.
+def write_keyed(df: DataFrame, path: str, keys: list, gather: bool = True) -> str:
+    """zstd Parquet partitioned by ``keys``; only the partitions present are replaced.
 
-    The folder name derives from the batch id (and message id after a
-    split), so a replayed batch overwrites its earlier result instead of
-    adding a second one.
+    With ``gather``, rows are first hash-partitioned by the keys so each key's
+    folder gets one file.  Leave it out where few key values hold all rows.
     """
-    leaf = name if name is not None else f"batch_id={batch_id}"
-    return write_parquet(matches, f"{root.rstrip('/')}/intersects/{leaf}")
+    rows = df.repartition(*keys) if gather else df
+    (rows.write.mode("overwrite").partitionBy(*keys)
+         .option("partitionOverwriteMode", "dynamic")
+         .option("compression", "zstd")
+         .option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
+         .parquet(path))
+    return path
 
 
 def _local(path: str):
@@ -162,3 +167,19 @@ def write_geoparquet(df: DataFrame, path: str, srid: int = 4326, file_col: str |
 
     summary = df.mapInArrow(write, FILE_SUMMARY)
     return summary.agg(F.count(F.lit(1))).first()[0]
+
+
+def publish_geoparquet(df: DataFrame, path: str, **options) -> str:
+    """Replace the dataset at ``path`` whole: write ``df`` as its next version.
+
+    A version is a numbered folder that counts once its ``_SUCCESS`` file is
+    there, so readers of :func:`tilewatch.sources.tables.current_version` see
+    all of it or all of the one before.  Returns the folder written.
+    """
+    spark = df.sparkSession
+    numbers = [int(v.rsplit("/v", 1)[1]) for v in versions(spark, path)]
+    target = f"{path.rstrip('/')}/v{max(numbers, default=0) + 1:06d}"
+    write_geoparquet(df, target, **options)
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")
+    done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(done, True).close()
+    return target

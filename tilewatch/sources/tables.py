@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tilewatch.functions.geometry import envelope
 from tilewatch.schemas import FEATURE, MATCH, TABLE_SCHEMAS
@@ -28,19 +29,30 @@ def _file_columns(spark: SparkSession, paths) -> set:
     return set(spark.read.parquet(*paths).columns)
 
 
-def scan_features(spark: SparkSession, *paths: str, check_columns: bool = True) -> DataFrame:
-    """Read GeoParquet features with the FEATURE schema.
+def versions(spark: SparkSession, path: str, marker: str = "") -> list:
+    """The version folders of a dataset, oldest first; with ``marker``, those that hold this file."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/v[0-9]*{marker}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(f.getPath().toString().removesuffix(marker) for f in found or [])
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The newest complete version of a dataset that is replaced whole."""
+    return versions(spark, path, "/_SUCCESS")[-1]
+
+
+def scan_features(spark: SparkSession, *paths: str, schema: StructType = FEATURE) -> DataFrame:
+    """Read GeoParquet features with the FEATURE schema, or one that extends it.
 
     Fails when the id or geometry column is absent from the files.  When the
     stored envelope column is absent, it is derived from the geometry instead
     of being read as null (which would silently lose every match).
     """
-    present = _file_columns(spark, paths) if check_columns else {"pk_and_model", "geometry",
-                                                                 "geometry_bbox"}
+    present = _file_columns(spark, paths)
     missing = {"pk_and_model", "geometry"} - present
     if missing:
         raise ValueError(f"feature files lack required columns: {sorted(missing)}")
-    df = spark.read.schema(FEATURE).parquet(*paths)
+    df = spark.read.schema(schema).parquet(*paths)
     if "geometry_bbox" not in present:
         df = df.withColumn("geometry_bbox", envelope("geometry"))
     return df
