@@ -75,6 +75,15 @@ def test_words_equal_the_pattern(rows):
         w for t in texts for w in WORD.findall(t or "")]
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 20, 30, 50])
+def test_windows_of_any_number_of_words(size):
+    hashes = np.random.default_rng(4).integers(0, 1 << 63, 61).astype(np.uint64)
+    whole = words.hash_windows(hashes, size)
+    assert len(np.unique(whole)) == 62 - size
+    for total in range(61):
+        assert words.hash_windows(hashes[:total], size).tolist() == whole[:max(0, total - size + 1)].tolist()
+
+
 @pytest.mark.parametrize("period", repeats.COVERS)
 def test_covers_hold_every_difference(period):
     cover = repeats.COVERS[period]

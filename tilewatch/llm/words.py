@@ -104,6 +104,8 @@ def hash_words(words: Words) -> np.ndarray:
 
 def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of ``size`` consecutive hashes, built by doubling; item ``i`` starts at ``i``."""
+    if len(hashes) < size:
+        return np.zeros(0, np.uint64)
     done, length, out = 0, 1, None
     part = hashes
     while True:
@@ -111,10 +113,10 @@ def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
             out = part if out is None else mix(out[:len(part) - done], part[done:])
             done += length
         length *= 2
-        if length > size or len(part) <= length // 2:
+        if length > size:
             break
         part = mix(part[:-(length // 2)], part[length // 2:])
-    return out if done == size else np.zeros(0, np.uint64)
+    return out
 
 
 def ragged(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
