@@ -140,6 +140,21 @@ def test_shards_are_even_and_gapless(docs, empty, rows):
     assert assign_shards(empty).count() == 0
 
 
+def test_equal_texts_share_a_shard_that_can_hold_them(spark):
+    texts = [f"{i} " + "single " * 40 for i in range(400)]
+    for i, copies in enumerate((20, 20, 45)):  # of a shard's fair share about a third, a third and three quarters
+        texts += [f"copy {i} " + "again " * 180] * copies
+    texts += ["too many " * 100] * 200
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shards = assign_shards(docs, 5).toPandas()
+    shards["text"] = [texts[d] for d in shards.doc_id]
+    spread = shards.groupby("text").shard.nunique()
+    assert spread.pop("too many " * 100) > 1
+    assert spread.max() == 1
+    sizes = shards.groupby("shard")["size"].sum()
+    assert len(sizes) == 5 and sizes.max() < 1.1 * sizes.mean()
+
+
 def test_repeated_passages_equal_brute_force(docs, empty, rows):
     texts, first, expected = {r[0]: WORD.findall(r[1] or "") for r in rows}, {}, {}
     for d in sorted(texts):

@@ -47,6 +47,13 @@ def balance(sizes: list[int], shards: int) -> list[int]:
     fair, slack = -(-left // n), 0
     while max(placed := best_fit(rest, max(fair + slack, rest[0]))) >= n:
         slack = slack * 2 or max(1, fair // 100_000)
+    low = slack // 2
+    while slack - low > max(1, fair // 100_000):  # doubling may have gone too far
+        middle = (low + slack) // 2
+        if max(tighter := best_fit(rest, max(fair + middle, rest[0]))) >= n:
+            low = middle
+        else:
+            slack, placed = middle, tighter
     return [*range(alone), *(alone + b for b in placed)]
 
 
@@ -54,9 +61,9 @@ def assign_shards(docs: DataFrame, shards: int = 40, grain: int = 256) -> DataFr
     """``doc_id, size, text_crc32, shard, slot``: shards of near-equal bytes.
 
     A row's size is its text's UTF-8 bytes plus 16.  Rows with equal texts
-    share a shard, null texts being equal too; only a group larger than an
-    eighth of a shard is split, into parts of about that size, since it could
-    unbalance or overfill one.  ``grain`` is the number of items of the
+    share a shard, null texts being equal too; only a group larger than a
+    shard's fair share is split, into parts of about an eighth of it, since no
+    shard could hold it.  ``grain`` is the number of items of the
     average shard.  ``slot`` counts a shard's rows from 0.  Repeated rows count
     each; an empty table gives no rows; other columns are ignored.
     """
@@ -68,7 +75,7 @@ def assign_shards(docs: DataFrame, shards: int = 40, grain: int = 256) -> DataFr
     unit = max(1, total // (shards * grain))
     groups = rows.groupBy("a", "b").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).where(F.col("bytes") >= unit)
     eighth = max(1, total // (8 * shards))
-    large = {(a, b): max(1, min(n, size // eighth)) for a, b, size, n in groups.collect()}  # at most one a unit
+    large = {(a, b): min(n, size // eighth) if size * shards > total else 1 for a, b, size, n in groups.collect()}  # at most one a unit
     parts = spark.createDataFrame([(*k, n) for k, n in large.items()], "a long, b long, parts long")
     rows = rows.join(F.broadcast(parts), ["a", "b"], "left")
     bundle = F.when(F.col("parts").isNull(), F.pmod("a", F.lit(shards * grain))).otherwise(F.pmod(F.xxhash64("doc_id"), "parts"))
