@@ -229,6 +229,22 @@ def test_main_text_keeps_the_article():
     assert main_text(None) == main_text("<script>var x = '<p>';</script>") == ""
 
 
+@pytest.mark.parametrize("wrapper, inner", [
+    *((x, y) for x in ("div class='content-sidebar-wrap'", "form id=aspnetForm", "div role=search") for y in ("article", "main", "div")),
+    ("div id=page class='has-comments wide'", "article")])
+def test_main_text_inside_a_wrapper_named_like_an_aside(wrapper, inner):
+    text = "A long paragraph of the article, with many words in it and hardly a tag."
+    page = (f"<body><div><a href=x>Home</a> <a href=y>News</a></div><{wrapper}><nav><a href=z>Up</a></nav><{inner}><p>{text}</p><p>{text} <b>Really</b>.</p></{inner}>"
+            f"<div class=sidebar><p>Buy this now</p></div></{wrapper.split()[0]}><footer>end</footer>")
+    assert main_text(page) == f"{text}\n{text} Really."
+
+
+def test_long_comments_do_not_replace_a_short_article():
+    comments = "<div id=comments>" + "<article><p>I disagree with all of this text, and at length.</p></article>" * 9 + "</div>"
+    assert main_text(f"<body><article><p>A short one.</p></article>{comments}") == "A short one."
+    assert main_text(f"<body><div><p>A short one.</p></div>{comments.replace('article', 'div')}") == "A short one."
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     data = rng.normal(size=(300, 8)).round(3)

@@ -4,7 +4,8 @@ A page is read as a stream of parser events and cut into lines at block
 elements.  Each line has a ratio of text to tags; the ratios are smoothed over
 neighbouring lines, and a threshold between their two clusters marks content.
 The page's text is that of the element which holds the marked lines, without
-the parts whose tag, role or name says that they are something else.
+the parts whose tag, role or name says that they are something else.  Such a
+part that holds most of the text wraps the content, and counts as any other.
 """
 
 from __future__ import annotations
@@ -19,14 +20,21 @@ from pyspark.sql import functions as F
 
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never hold an article's text.
-ASIDE = set("head script style noscript template svg iframe object nav footer aside form button select textarea dialog menu".split())
+#: Elements whose text is not shown as such.
+UNSEEN = set("head script style noscript template svg iframe object button select textarea".split())
+#: Elements that hold an article's text only if they wrap most of the page.
+ASIDE = set("nav footer aside form dialog menu".split())
 ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar".split())
 #: Names of parts, as classes or ids give them.
 NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|"
     r"masthead|comments?|replies|disqus|share|sharing|social|related|newsletter|subscribe|popup|modal|widget)(?:$|[\s_-])", re.IGNORECASE)
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|replies|disqus)(?:$|[\s_-])", re.IGNORECASE)
 CONTAINERS = {"html", "body", "div", "section", "article", "main", "table", "tbody", "tr", "td", "center"}
+#: Of the marked text, what an element holds that contains the content.
+MOST = 0.7
+#: Marks of elements.
+PLAIN, WRAPPER, REMARKS, NEVER = range(4)
 
 
 class _Lines(HTMLParser):
@@ -34,7 +42,7 @@ class _Lines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[int, str, bool]] = [(0, "", False)]  # number, tag, whether it is an aside
+        self.open: list[tuple[int, str, int]] = [(0, "", PLAIN)]  # number, tag, mark
         self.lines: list[tuple[tuple, str, int]] = []
         self.text: list[str] = []
         self.tags = self.count = 0
@@ -57,16 +65,23 @@ class _Lines(HTMLParser):
             return
         named = {k: v or "" for k, v in attrs}
         within = {t for _, t, _ in self.open}
-        aside = (self.open[-1][2] or tag in ASIDE or tag == "header" and not within & {"article", "main"}
-                 or named.get("role", "").lower() in ROLES or "hidden" in named or named.get("aria-hidden") == "true"
-                 or "display:none" in named.get("style", "").replace(" ", "").lower()
-                 or tag not in ("html", "body", "article", "main") and any(NAMES.search(named.get(k, "")) for k in ("class", "id")))
-        if aside and not self.open[-1][2] and tag in INLINE:
+        names = [named.get(k, "") for k in ("class", "id")] if tag not in ("html", "body", "article", "main") else []
+        if (tag in UNSEEN or "hidden" in named or named.get("aria-hidden") == "true"
+                or "display:none" in named.get("style", "").replace(" ", "").lower()):
+            mark = NEVER
+        elif any(map(COMMENTS.search, names)):
+            mark = REMARKS
+        elif (tag in ASIDE or tag == "header" and not within & {"article", "main"}
+              or named.get("role", "").lower() in ROLES or any(map(NAMES.search, names))):
+            mark = WRAPPER
+        else:
+            mark = PLAIN
+        if tag in INLINE:
+            if mark == PLAIN:
+                return
             self.end_line()
-        if tag in INLINE and not aside:
-            return
         self.count += 1
-        self.open.append((self.count, tag, aside))
+        self.open.append((self.count, tag, mark))
 
     def handle_endtag(self, tag):
         self.tags += 1
@@ -96,25 +111,48 @@ def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return smooth >= limit
 
 
+def weigh(lines: list[tuple[tuple, str, int]]) -> Counter:
+    """By element, the length of the content lines that it holds."""
+    weight: Counter = Counter()
+    content = content_lines(np.array([len(text) / (1 + tags) for _, text, tags in lines], float))
+    for (path, text, _), marked in zip(lines, content.tolist(), strict=True):
+        if marked:
+            weight.update(dict.fromkeys(path, len(text)))
+    return weight
+
+
+def without_asides(lines: list[tuple[tuple, str, int]]) -> list[tuple[tuple, str, int]]:
+    """The lines outside marked elements, except marks that most of the text contradicts.
+
+    An article outside all marks is the content, however short.  Otherwise a
+    marked element with most of the text wraps the content; one named after
+    comments does so only around an article.
+    """
+    lines = [x for x in lines if all(mark != NEVER for _, _, mark in x[0])]
+    plain = [x for x in lines if not any(mark for _, _, mark in x[0])]
+    if len(plain) == len(lines) or any(tag in ("article", "main") for path, _, _ in plain for _, tag, _ in path):
+        return plain
+    weight = weigh(lines)
+    around = {x for path, _, _ in lines for i, x in enumerate(path) if any(tag in ("article", "main") for _, tag, _ in path[i:])}
+    wraps = {x for x in weight if weight[x] >= MOST * weight[lines[0][0][0]] and (x[2] != REMARKS or x in around)}
+    return [x for x in lines if all(not e[2] or e in wraps for e in x[0])]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, a line for each of its blocks; empty if there is none."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = [(path, text, tags) for path, text, tags in parser.lines if not path[-1][2]]
+    lines = without_asides(parser.lines)
     if not lines:
         return ""
-    content = content_lines(np.array([len(text) / (1 + tags) for _, text, tags in lines], float))
-    weight: Counter = Counter()
-    for (path, text, _), marked in zip(lines, content.tolist(), strict=True):
-        if marked:
-            weight.update(dict.fromkeys(path, len(text)))
-    top = (0, "", False)
+    weight = weigh(lines)
+    top = (0, "", PLAIN)
     total, depth = weight[top], 1
     while top[1] not in ("article", "main"):
         inner = {path[depth] for path, _, _ in lines if len(path) > depth and path[depth - 1] == top}
-        inner = [x for x in inner if x[1] in CONTAINERS and weight[x] >= 0.7 * total]
+        inner = [x for x in inner if (x[1] in CONTAINERS or x[2]) and weight[x] >= MOST * total]
         if not inner:
             break
         top, depth = inner[0], depth + 1
