@@ -17,7 +17,7 @@ from tilewatch.llm.mixing import fill_targets, mix_sources
 from tilewatch.llm.neighbours import nearest
 from tilewatch.llm.packing import pack
 from tilewatch.llm.pages import main_text
-from tilewatch.llm.quality import kneser_ney, log_probability, score_quality
+from tilewatch.llm.quality import gains, kneser_ney, log_probability, score_quality
 from tilewatch.llm.shards import assign_shards
 from tilewatch.llm.similar import similar_groups
 from tilewatch.llm.token_files import read_tokens, summarize_tokens, write_tokens
@@ -221,6 +221,27 @@ def test_quality_counts(docs, empty, rows):
     assert score_quality(empty).count() == 0
 
 
+def test_words_out_of_order_are_less_probable(spark):
+    """Invented documents of common phrases; the last two are one text, as written and with its words shuffled."""
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("abcdefghilmnorstu", k=rng.randint(3, 9))) for _ in range(900)]
+    phrases = [" ".join(rng.sample(vocabulary, 6)) for _ in range(300)]
+    texts = [" ".join(rng.sample(phrases, 30)) for _ in range(120)]
+    shuffled = texts[-1].split(" ")
+    rng.shuffle(shuffled)
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate([*texts, " ".join(shuffled)])], "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in score_quality(docs).collect()}
+    assert found[120].log_perplexity > found[119].log_perplexity + 0.5
+    assert all(found[i].kept for i in range(120)) and not found[120].kept
+
+
+def test_pairs_count_what_other_documents_hold():
+    keys, docs = np.array([5, 5, 9, 5, 7], np.uint64), np.array([0, 0, 0, 1, 1])
+    found = gains(keys, docs, np.full(5, 20.0), 100)
+    once, twice = (np.log(1 + n / 100 * np.exp(20)) for n in (1, 2))
+    assert found == pytest.approx([once, once, 0, twice, 0])
+
+
 def test_main_text_keeps_the_article():
     page = ("<html><head><title>t</title></head><body><nav><a href=x>Home</a></nav><div class='ad'>Buy this now and save a lot of money</div><article><h1>A  title</h1>"
             "<p>First &amp; <b>best</b> of a long paragraph with many words.<p>Second one, also with enough words to count.</article>"
