@@ -144,7 +144,7 @@ def _top(found: DataFrame, keys: list[str], row: str, k: int) -> DataFrame:
 
 
 def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 10, band: tuple[int, int] = (30, 90),
-                   anchor_block: int = 1024, row_block: int = 8192) -> DataFrame:
+                   anchor_block: int = 1024, row_block: int = 2048) -> DataFrame:
     """``anchor_id, positive_id, rank, negative_id, positive_score, negative_score``.
 
     ``rows`` has ``vec_id`` and ``label``, both long, and ``vector``, a list of
