@@ -13,6 +13,7 @@ from collections import OrderedDict
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -25,7 +26,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tilewatch.functions.wkb import KIND_NAMES, intersects_many, try_decode
+from tilewatch.functions.wkb import KIND_NAMES, Shapes, decodable_many, intersects_shapes, try_decode
 
 
 BBOX_TYPE = StructType([
@@ -101,7 +102,7 @@ def wkb_info(geom) -> Column:
 
 @pandas_udf(BooleanType())
 def _decodable_udf(geom: pd.Series) -> pd.Series:
-    return pd.Series([buf is not None and try_decode(buf) is not None for buf in geom.values])
+    return pd.Series(decodable_many([None if buf is None else bytes(buf) for buf in geom.values]))
 
 
 def is_decodable(geom) -> Column:
@@ -135,36 +136,50 @@ def _prepared(buf):
     return p
 
 
-@pandas_udf(BooleanType())
-def _intersects_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    n = len(a)
-    out = np.zeros(n, dtype=bool)
+def _meeting(keys, shape_of, geoms) -> pd.Series:
+    """Row-wise: does the prepared shape ``shape_of(key)`` meet the WKB value in ``geoms``?
+
+    Rows with the same key are tested together.
+    """
+    out = np.zeros(len(geoms), dtype=bool)
     groups: dict = {}
-    for i, key in enumerate(a.values):
-        if key is None:
-            continue
-        groups.setdefault(bytes(key), []).append(i)
-    local: dict = {}
-    for key, idx in groups.items():
-        pa = _prepared(key)
-        if not pa:
-            continue
-        bs = []
-        for i in idx:
-            kb = b.values[i]
-            if kb is None:
-                bs.append(None)
-                continue
-            kb = bytes(kb)
-            pb = local.get(kb)
-            if pb is None:
-                pb = _prepared(kb)
-                local[kb] = pb
-            bs.append(pb if pb else None)
-        out[idx] = intersects_many(pa, bs)
+    for i, key in enumerate(keys):
+        if key is not None:
+            groups.setdefault(key, []).append(i)
+    shapes = Shapes.decode([None if value is None else bytes(value) for value in geoms])
+    for key, rows in groups.items():
+        shape = shape_of(key)
+        if shape:
+            out[rows] = intersects_shapes(shape, shapes, np.array(rows))
     return pd.Series(out)
 
 
+@pandas_udf(BooleanType())
+def _intersects_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+    return _meeting([None if key is None else bytes(key) for key in a.values], _prepared, b.values)
+
+
+def meets_shape(shapes: Broadcast, key, geom) -> Column:
+    """True when a WKB geometry intersects the broadcast shape that ``key`` names.
+
+    ``shapes`` holds WKB values by key and an empty dictionary, in which each
+    Python worker keeps the shapes it has decoded.  Rules as in :func:`intersects`.
+    """
+
+    def prepared(name):
+        values, decoded = shapes.value
+        if name not in decoded:
+            shape = try_decode(values[name]) if name in values else None
+            decoded[name] = shape.prepared() if shape is not None else False
+        return decoded[name]
+
+    @pandas_udf(BooleanType())
+    def meets(names: pd.Series, geoms: pd.Series) -> pd.Series:
+        return _meeting(names.tolist(), prepared, geoms.values)
+
+    return meets.asNondeterministic()(_col(key), _col(geom))
+
+
 # Marked non-deterministic so the optimizer keeps the test where it is written
 # (after the join and after any sort that groups pairs by subscription)
 # instead of moving it below them.

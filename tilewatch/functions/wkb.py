@@ -406,54 +406,150 @@ def _inside(points, edges, edge_group, n_groups):
     return np.concatenate(out_p), np.concatenate(out_g)
 
 
-def intersects_many(a: Prepared, bs: list) -> np.ndarray:
-    """For one geometry ``a`` and a list of prepared geometries, which intersect it."""
-    k = len(bs)
-    hit = np.zeros(k, dtype=bool)
-    if a is None or a.empty or k == 0:
+# ----------------------------------------------------------------------------
+# Many geometries at once
+
+
+#: Little-endian 2D polygon with one ring.
+_PLAIN_POLYGON = struct.pack("<BII", 1, 3, 1)
+
+
+def plain_polygons(values: list):
+    """Split WKB values into polygons of one ring and others.
+
+    Returns a list of (positions, coordinates of shape (values, vertices, 2)), one
+    for each number of vertices, and the positions of all other values that are
+    not None.  Most tile footprints are such polygons, and decoding them
+    together takes far less time than one by one.
+    """
+    groups: dict = {}
+    for i, value in enumerate(values):
+        if value is not None:
+            groups.setdefault((len(value), value[:13]), []).append(i)
+    plain, rest = [], []
+    for (size, head), at in groups.items():
+        if head[:9] == _PLAIN_POLYGON and len(head) == 13 and size == 13 + 16 * int.from_bytes(head[9:], "little"):
+            data = np.frombuffer(b"".join([values[i] for i in at]), np.uint8).reshape(len(at), size)
+            plain.append((np.array(at), data[:, 13:].copy().view("<f8").reshape(len(at), -1, 2)))
+        else:
+            rest.extend(at)
+    return plain, rest
+
+
+def decodable_many(values: list) -> np.ndarray:
+    """Which values are exactly one complete WKB geometry."""
+    out = np.zeros(len(values), dtype=bool)
+    plain, rest = plain_polygons(values)
+    for at, _ in plain:
+        out[at] = True
+    for i in rest:
+        out[i] = try_decode(values[i]) is not None
+    return out
+
+
+def _firsts(counts) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int64)
+
+
+def _rows_of(firsts: np.ndarray, chosen: np.ndarray):
+    """(item, its place in ``chosen``) of all items that the chosen shapes own."""
+    counts = firsts[chosen + 1] - firsts[chosen]
+    owner = np.repeat(np.arange(len(chosen)), counts)
+    before = np.cumsum(counts) - counts
+    return np.arange(len(owner)) + (firsts[chosen] - before)[owner], owner
+
+
+class Shapes:
+    """Prepared geometries of many WKB values in flat arrays.
+
+    ``place[i]`` is the position of value ``i`` in the arrays, or -1 when it is
+    null, empty or undecodable.
+    """
+
+    __slots__ = ("place", "boxes", "segs", "seg_first", "edges", "edge_part", "edge_first", "parts", "reps", "rep_first")
+
+    def __init__(self, n: int, pieces: list):
+        """``pieces`` are (positions, boxes, segment counts, segments, edge counts, edges,
+        parts of edges, part counts, representative counts, representatives)."""
+        columns = list(zip(*pieces, strict=True)) if pieces else [[np.empty(0)]] * 10
+        self.place = np.full(n, -1)
+        at = np.concatenate(columns[0]).astype(np.int64)
+        self.place[at] = np.arange(len(at))
+        self.boxes = np.concatenate(columns[1]).reshape(-1, 4)
+        self.seg_first, self.segs = _firsts(columns[2]), np.concatenate(columns[3]).reshape(-1, 4)
+        self.edge_first, self.edges = _firsts(columns[4]), np.concatenate(columns[5]).reshape(-1, 4)
+        self.edge_part, self.parts = np.concatenate(columns[6]).astype(np.int64), np.concatenate(columns[7]).astype(np.int64)
+        self.rep_first, self.reps = _firsts(columns[8]), np.concatenate(columns[9]).reshape(-1, 2)
+
+    @classmethod
+    def decode(cls, values: list) -> "Shapes":
+        plain, rest = plain_polygons(values)
+        pieces = []
+        for at, xy in plain:
+            usable = ~np.isnan(xy).any(axis=(1, 2))
+            if xy.shape[1] > 1:
+                usable &= (xy[:, 0] == xy[:, -1]).all(axis=1)
+            else:
+                usable[:] = False
+            rest = rest + at[~usable].tolist()
+            at, xy = at[usable], xy[usable]
+            if len(at):
+                edges = np.concatenate([xy[:, :-1], xy[:, 1:]], axis=2).reshape(-1, 4)
+                boxes, one = np.hstack([xy.min(axis=1), xy.max(axis=1)]), np.ones(len(at), np.int64)
+                counts = one * (xy.shape[1] - 1)
+                pieces.append((at, boxes, counts, edges, counts, edges, np.zeros(len(edges)), one, one, xy[:, 0]))
+        decoded = [(i, try_decode(values[i])) for i in rest]
+        return cls(len(values), pieces + cls._single([(i, g.prepared()) for i, g in decoded if g is not None]))
+
+    @classmethod
+    def of(cls, prepared: list) -> "Shapes":
+        return cls(len(prepared), cls._single([(i, p) for i, p in enumerate(prepared) if p is not None]))
+
+    @staticmethod
+    def _single(prepared: list) -> list:
+        return [([i], [p.bbox], [len(p.segs)], p.segs, [len(p.area_edges)], p.area_edges, p.area_part, [p.n_area_parts], [len(p.reps)], p.reps)
+                for i, p in prepared if not p.empty]
+
+
+def intersects_shapes(a: Prepared, shapes: Shapes, rows: np.ndarray) -> np.ndarray:
+    """Which of the values at ``rows`` of ``shapes`` the geometry ``a`` intersects."""
+    hit = np.zeros(len(rows), dtype=bool)
+    if a is None or a.empty or not len(rows):
         return hit
-    live = []
-    ax0, ay0, ax1, ay1 = a.bbox
-    for j, b in enumerate(bs):
-        if b is None or b.empty:
-            continue
-        bx0, by0, bx1, by1 = b.bbox
-        if bx0 <= ax1 and bx1 >= ax0 and by0 <= ay1 and by1 >= ay0:
-            live.append(j)
-    if not live:
+    place = shapes.place[rows]
+    box = shapes.boxes[place] if len(shapes.boxes) else np.zeros((len(rows), 4))
+    near = ((place >= 0) & (box[:, 0] <= a.bbox[2]) & (box[:, 2] >= a.bbox[0])
+            & (box[:, 1] <= a.bbox[3]) & (box[:, 3] >= a.bbox[1]))
+    live = np.flatnonzero(near)
+    if not len(live):
         return hit
-    live = np.asarray(live)
-    lbs = [bs[j] for j in live]
+    place, found = place[live], np.zeros(len(live), dtype=bool)
     # 1. segment contact
-    nseg = np.fromiter((len(b.segs) for b in lbs), dtype=np.int64, count=len(lbs))
-    bsegs = np.concatenate([b.segs for b in lbs])
-    bown = np.repeat(np.arange(len(lbs)), nseg)
-    found = np.zeros(len(lbs), dtype=bool)
-    idx = _seg_hits(a.segs, bsegs)
-    found[bown[idx]] = True
+    at, owner = _rows_of(shapes.seg_first, place)
+    found[owner[_seg_hits(a.segs, shapes.segs[at])]] = True
     # 2. a component of b inside an areal part of a
-    if a.n_area_parts and not found.all():
-        rest = np.flatnonzero(~found)
-        nrep = np.fromiter((len(lbs[j].reps) for j in rest), dtype=np.int64, count=len(rest))
-        reps = np.concatenate([lbs[j].reps for j in rest])
-        rown = np.repeat(rest, nrep)
-        pidx, _ = _inside(reps, a.area_edges, a.area_part, a.n_area_parts)
-        found[rown[pidx]] = True
+    rest = np.flatnonzero(~found)
+    if a.n_area_parts and len(rest):
+        at, owner = _rows_of(shapes.rep_first, place[rest])
+        inside, _ = _inside(shapes.reps[at], a.area_edges, a.area_part, a.n_area_parts)
+        found[rest[owner[inside]]] = True
     # 3. a component of a inside an areal part of b
-    if not found.all():
-        rest = [j for j in np.flatnonzero(~found) if lbs[j].n_area_parts]
-        if rest:
-            edges = np.concatenate([lbs[j].area_edges for j in rest])
-            parts_before = np.cumsum([0] + [lbs[j].n_area_parts for j in rest[:-1]])
-            ne = np.fromiter((len(lbs[j].area_edges) for j in rest), dtype=np.int64, count=len(rest))
-            groups = np.concatenate([lbs[j].area_part for j in rest]) + np.repeat(parts_before, ne)
-            owner_of_group = np.repeat(np.asarray(rest), [lbs[j].n_area_parts for j in rest])
-            _, gidx = _inside(a.reps, edges, groups, int(owner_of_group.size))
-            found[owner_of_group[gidx]] = True
+    rest = np.flatnonzero(~found)
+    parts = shapes.parts[place[rest]]
+    if parts.sum():
+        at, owner = _rows_of(shapes.edge_first, place[rest])
+        before = np.cumsum(parts) - parts
+        _, group = _inside(a.reps, shapes.edges[at], shapes.edge_part[at] + before[owner], int(parts.sum()))
+        found[rest[np.repeat(np.arange(len(rest)), parts)[group]]] = True
     hit[live] = found
     return hit
 
 
+def intersects_many(a: Prepared, bs: list) -> np.ndarray:
+    """For one geometry ``a`` and a list of prepared geometries, which intersect it."""
+    return intersects_shapes(a, Shapes.of(bs), np.arange(len(bs)))
+
+
 def intersects(a_wkb, b_wkb) -> bool:
     """Scalar convenience: do two WKB values share a point?"""
     a = try_decode(a_wkb)

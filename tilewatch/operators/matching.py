@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilewatch.operators.spatial_join import GridPlan, bbox_join, spatial_join
+from tilewatch.operators.spatial_join import GridPlan, bbox_join, spatial_join, tested_pairs
 
 AOI_ID = "aoi_pk_and_model"
 TILE_ID = "tile_pk_and_model"
@@ -90,13 +90,12 @@ def matches_per_source_file(tiles: DataFrame, pairs: DataFrame) -> DataFrame:
     ``pairs`` must carry ``tile__row`` identifying tile rows (see :func:`with_row_id`).
     """
     rows = tiles.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows"))
-    per_row = (pairs.groupBy(F.col("tile_source_file").alias("source_file"), "tile__row")
-                    .agg(F.count(F.lit(1)).alias("k")))
-    per_file = per_row.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_matched_rows"),
-                                                  F.sum("k").alias("n_pairs"))
-    ids = (pairs.groupBy(F.col("tile_source_file").alias("source_file"))
-                .agg(F.count_distinct(AOI_ID).alias("n_aoi_ids")))
-    out = rows.join(per_file, "source_file", "left").join(ids, "source_file", "left")
+    # One pass over the pairs: first per file, row and subscription, then summed up.
+    per_pair = pairs.groupBy(F.col("tile_source_file").alias("source_file"), "tile__row", AOI_ID).agg(F.count(F.lit(1)).alias("k"))
+    per_file = per_pair.groupBy("source_file").agg(
+        F.count_distinct("tile__row").alias("n_matched_rows"), F.sum("k").alias("n_pairs"),
+        F.count_distinct(AOI_ID).alias("n_aoi_ids"))
+    out = rows.join(per_file, "source_file", "left")
     return out.select("source_file", "n_rows",
                       F.coalesce("n_matched_rows", F.lit(0)).alias("n_matched_rows"),
                       F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs"),
@@ -118,20 +117,16 @@ def top_aois_by_tiles(pairs: DataFrame, k: int = 20) -> DataFrame:
 
 def candidate_precision(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None) -> DataFrame:
     """Box candidates, exact matches and their ratio, in one pass over the candidates."""
-    from tilewatch.functions.geometry import intersects
-
-    cand = bbox_join(aois, tiles, plan=plan)
-    flagged = (cand.sortWithinPartitions(F.xxhash64("aoi_geometry"))
-                   .select(intersects("aoi_geometry", "tile_geometry").alias("hit")))
-    agg = flagged.agg(F.count(F.lit(1)).alias("n_candidates"),
-                      F.count_if("hit").alias("n_matches"))
+    agg = tested_pairs(aois, tiles, plan=plan).agg(F.count(F.lit(1)).alias("n_candidates"),
+                                                   F.count_if("touches").alias("n_matches"))
     return agg.select("n_candidates", "n_matches",
                       F.when(F.col("n_candidates") > 0,
                              F.col("n_matches") / F.col("n_candidates")).alias("precision"))
 
 
 def match_tiles_by_day(pairs: DataFrame) -> DataFrame:
-    days = pairs.withColumn("day", F.to_date(F.col("tile_landed_at")))
+    # Whole days since 1970 in UTC, whatever the session's time zone.
+    days = pairs.withColumn("day", F.date_from_unix_date(F.floor(F.unix_micros("tile_landed_at") / 86_400_000_000).cast("int")))
     return tiles_per_aoi(days, extra_keys=("day",)).select("aois", "day", "tiles", "n_tiles")
 
 

@@ -15,24 +15,28 @@ module turns it into an equi-join on grid cells:
    in the cell (at level ``max(level_a, level_t)``) that holds the lower-left
    corner of the two boxes' intersection.  No ``distinct``: repeated rows
    must produce repeated pairs.
-4. **Refine** with the exact geometry test (:func:`intersects`), evaluated in
-   Arrow batches on the join's survivors only.
+4. **Refine** with the exact geometry test, evaluated in Arrow batches on the
+   join's survivors only.  Subscription polygons can be large and meet many
+   tiles, so candidate rows name them by a key, and each Python worker reads
+   them from a broadcast dictionary (:func:`send_shapes`).
 
 The subscription side is bounded (one file replaced whole, independent of how
 much tile data lands), so its cell table is broadcast when its measured size
 is under ``broadcast_limit``; otherwise both sides are shuffled on the cell
-key and adaptive execution splits hot cells.
+key and adaptive execution splits hot cells.  Likewise, polygons of more than
+``SHAPES_LIMIT`` bytes in total travel with their candidates instead.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewatch.functions import bbox as B
-from tilewatch.functions.geometry import intersects
+from tilewatch.functions.geometry import intersects, meets_shape
 
 COARSE_FACTOR = 16
 MAX_SPAN = 8
@@ -45,6 +49,8 @@ _XBITS = 30
 _OFFSET = 1 << 29
 DEFAULT_BROADCAST_LIMIT = 512 << 20
 _ROW_OVERHEAD = 96
+#: Bytes of distinct subscription polygons that are broadcast to Python workers at most.
+SHAPES_LIMIT = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -57,6 +63,7 @@ class GridPlan:
     aoi_cell_rows: int = 0
     aoi_cell_bytes: int = 0
     max_span: int = MAX_SPAN
+    shape_bytes: int = 0
 
     @property
     def coarse(self) -> float:
@@ -136,13 +143,16 @@ def plan_grid(aois: DataFrame, box: str = "geometry_bbox", geometry: str | None
     st = usable.select(lvl.alias("lvl"), rows.alias("rows"), geo_bytes.alias("bytes")).agg(
         F.collect_set("lvl").alias("levels"),
         F.sum("rows").alias("rows"),
-        F.sum(F.col("rows") * (F.col("bytes") + F.lit(_ROW_OVERHEAD))).alias("size"),
+        F.sum(F.col("rows") * F.lit(_ROW_OVERHEAD)).alias("size"),
+        F.sum(F.col("rows") * F.col("bytes")).alias("copied"),
+        F.sum("bytes").alias("bytes"),
     ).first()
     levels = tuple(sorted(st["levels"] or []))
     n_rows = int(st["rows"] or 0)
-    size = int(st["size"] or 0)
+    shape_bytes = int(st["bytes"] or 0)
+    size = int(st["size"] or 0) + (int(st["copied"] or 0) if shape_bytes > SHAPES_LIMIT else 0)
     return GridPlan(cell=cell, aoi_levels=levels, broadcast=size <= broadcast_limit,
-                    aoi_cell_rows=n_rows, aoi_cell_bytes=size)
+                    aoi_cell_rows=n_rows, aoi_cell_bytes=size, shape_bytes=shape_bytes)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -196,6 +206,22 @@ def bbox_join(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None,
     return pairs.select(*keep)
 
 
+def shape_key(geometry: Column) -> Column:
+    """A number that stands for a polygon."""
+    return F.xxhash64(geometry)
+
+
+def send_shapes(aois: DataFrame, geometry: str = "geometry") -> Broadcast | None:
+    """The distinct subscription polygons by :func:`shape_key`, broadcast to the Python workers.
+
+    None in the rare case that two polygons share a key: they then travel with
+    the candidate rows.  The second dictionary is for a worker's decoded polygons.
+    """
+    rows = aois.where(F.col(geometry).isNotNull()).select(shape_key(F.col(geometry)), geometry).distinct().collect()
+    shapes = {row[0]: bytes(row[1]) for row in rows}
+    return aois.sparkSession.sparkContext.broadcast((shapes, {})) if len(shapes) == len(rows) else None
+
+
 def spatial_join(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None,
                  cell_size: float | None = None, box: str = "geometry_bbox",
                  geometry: str = "geometry") -> DataFrame:
@@ -203,10 +229,23 @@ def spatial_join(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None
 
     The exact test runs after the join on candidates only; candidates are
     sorted within each partition by subscription so an Arrow batch holds few
-    distinct subscription polygons, each decoded once.
+    distinct subscription polygons, each decoded once.  The output holds
+    ``aoi_shape``, the key of the subscription's polygon, in place of the polygon.
     """
-    cand = bbox_join(aois, tiles, plan=plan, cell_size=cell_size, box=box)
-    ag, tg = "aoi_" + geometry, "tile_" + geometry
-    return (cand.sortWithinPartitions(F.xxhash64(F.col(ag)))
-                .withColumn("_hit", intersects(F.col(ag), F.col(tg)))
-                .where(F.col("_hit")).drop("_hit"))
+    return tested_pairs(aois, tiles, plan, cell_size, box, geometry).where("touches").drop("touches")
+
+
+def tested_pairs(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None,
+                 cell_size: float | None = None, box: str = "geometry_bbox",
+                 geometry: str = "geometry") -> DataFrame:
+    """The pairs of :func:`bbox_join` with ``touches``: whether their geometries intersect."""
+    if plan is None:
+        plan = plan_grid(aois, box=box, geometry=geometry, cell_size=cell_size)
+    shapes = send_shapes(aois, geometry) if plan.shape_bytes <= SHAPES_LIMIT else None
+    aois = aois.withColumn("shape", shape_key(F.col(geometry)))
+    if shapes is not None:
+        aois = aois.drop(geometry)
+    test = (intersects("aoi_" + geometry, "tile_" + geometry) if shapes is None
+            else meets_shape(shapes, "aoi_shape", "tile_" + geometry))
+    pairs = bbox_join(aois, tiles, plan=plan, box=box).sortWithinPartitions("aoi_shape")
+    return pairs.withColumn("touches", test).drop("aoi_" + geometry)

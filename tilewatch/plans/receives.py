@@ -1,9 +1,9 @@
 """Replay recorded receives through the matcher, writing results, notices and the
 receive log the way a production run does.
 
-Order per run: results are written first, then notices, then attempt rows,
-then acknowledgements, so a crash at any point leaves unacknowledged
-receives to be run again.  Every write is keyed by receive (``batch_id``)
+Order per run: results are written first, then notices, then attempt rows.
+Attempt rows acknowledge a receive, so a crash at any point leaves
+unacknowledged receives to be run again.  Every write is keyed by receive (``batch_id``)
 with dynamic partition overwrite, so a replay replaces, never duplicates.
 """
 
@@ -31,7 +31,7 @@ def process_receives(spark: SparkSession, arrivals: DataFrame, aois: DataFrame,
                      tiles: DataFrame, out: str, unit: tuple = ("batch_id",),
                      before_notices: Callable | None = None) -> dict:
     """Run the matcher over every receive (or every message when ``unit`` is
-    (batch_id, message_id)) and write results, notices, attempts and acks under ``out``.
+    (batch_id, message_id)) and write results, notices and attempts under ``out``.
 
     A result folder holds, besides its matches, one row of each unit without
     subscription and tiles.  So every receive that is processed replaces its
@@ -41,13 +41,14 @@ def process_receives(spark: SparkSession, arrivals: DataFrame, aois: DataFrame,
     """
     unit = list(unit)
     plan = plan_grid(aois)
+    tiles = spread(tiles)
     messages, entries = R.messages_and_entries(arrivals)
     # Cut lineage once: every later step reads the per-message status.  Persisting
     # first lets the checkpoint write reuse the computed rows instead of recomputing.
     computed = R.message_status(messages, entries, tiles).persist()
     status = computed.checkpoint()
     computed.unpersist()
-    rows = R.good_tiles(entries, status, spread(tiles))
+    rows = R.good_tiles(entries, status, tiles)
     matches = R.unit_matches(aois, rows, unit, plan=plan).select("aois", "tiles", "n_tiles", *unit)
     processed = status.select(*unit).distinct().select(
         F.lit(None).cast("string").alias("aois"), F.lit(None).cast("array<string>").alias("tiles"),
@@ -59,8 +60,6 @@ def process_receives(spark: SparkSession, arrivals: DataFrame, aois: DataFrame,
     notices = R.notice_rows(status, out) if unit == ["batch_id"] else _per_message_notices(status, out)
     write_keyed(notices, f"{out}/notices", ["batch_id"])
     write_keyed(R.attempt_rows(status), f"{out}/attempts", ["batch_id"])
-    write_keyed(status.select("batch_id").distinct().withColumn("acked_at", F.current_timestamp()),
-                f"{out}/acks", ["batch_id"])
     return {
         "status": status,
         "results": read_results(spark, out, unit),
