@@ -10,6 +10,7 @@ executors need no copy of this package on their Python path.
 from __future__ import annotations
 
 from collections import OrderedDict
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tilewatch.functions.wkb import KIND_NAMES, Shapes, decodable_many, intersects_shapes, try_decode
+from tilewatch.functions.wkb import KIND_NAMES, Shapes, decodable_many, intersects_shapes, plain_wkb, try_decode
 
 
 BBOX_TYPE = StructType([
@@ -100,6 +101,17 @@ def wkb_info(geom) -> Column:
     return _info_udf(_col(geom))
 
 
+@pandas_udf(StringType())
+def _digest_udf(geom: pd.Series) -> pd.Series:
+    return pd.Series([None if buf is None else sha256(plain_wkb(buf)).hexdigest() for buf in geom.values], dtype=object)
+
+
+def shape_digest(geom) -> Column:
+    """Equal for geometries with the same kind, parts and x and y values in written
+    order, whatever their byte order, Z or SRID; null for null."""
+    return _digest_udf(_col(geom))
+
+
 @pandas_udf(BooleanType())
 def _decodable_udf(geom: pd.Series) -> pd.Series:
     return pd.Series(decodable_many([None if buf is None else bytes(buf) for buf in geom.values]))

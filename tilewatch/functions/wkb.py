@@ -209,6 +209,48 @@ def decode(buf) -> Geometry:
     return geom
 
 
+def _plain(buf: bytes, off: int, out: list) -> int:
+    header, off = _read_header(buf, off, False)
+    out.append(struct.pack("<BI", 1, header.kind))
+    width = 2 + header.has_z + header.has_m
+
+    def count() -> int:
+        nonlocal off
+        n, off = _read_count(buf, off, header.big_endian)
+        out.append(struct.pack("<I", n))
+        return n
+
+    def points(n: int) -> None:
+        nonlocal off
+        if off + 8 * n * width > len(buf):
+            raise InvalidWKB("truncated coordinates")
+        xy = np.frombuffer(buf, ">f8" if header.big_endian else "<f8", n * width, off).reshape(n, width)[:, :2]
+        out.append(xy.astype("<f8").tobytes())
+        off += 8 * n * width
+
+    if header.kind == 1:
+        points(1)
+    elif header.kind == 2:
+        points(count())
+    elif header.kind == 3:
+        for _ in range(count()):
+            points(count())
+    else:
+        for _ in range(count()):
+            off = _plain(buf, off, out)
+    return off
+
+
+def plain_wkb(buf) -> bytes:
+    """The same shape as little-endian WKB with x and y only, in written order;
+    the bytes themselves when they can't be decoded."""
+    buf, out = bytes(buf), []
+    try:
+        return b"".join(out) if _plain(buf, 0, out) == len(buf) else buf
+    except (InvalidWKB, struct.error, ValueError, RecursionError):
+        return buf
+
+
 def try_decode(buf):
     try:
         return decode(buf)

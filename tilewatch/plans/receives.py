@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tilewatch.functions.notices import parse_notices
 from tilewatch.operators import audit as U
 from tilewatch.operators import receives as R
+from tilewatch.operators.arrivals import parse_envelopes
 from tilewatch.operators.spatial_join import plan_grid, spread
 from tilewatch.plans.audit import retry_or_dead_letter
 from tilewatch.schemas import MATCH, NOTICE
@@ -28,7 +29,7 @@ from tilewatch.sources.tables import current_version, read_table, scan_aois, tab
 
 
 def process_receives(spark: SparkSession, arrivals: DataFrame, aois: DataFrame,
-                     tiles: DataFrame, out: str, unit: tuple = ("batch_id",),
+                     tiles: DataFrame | Callable, out: str, unit: tuple = ("batch_id",),
                      before_notices: Callable | None = None) -> dict:
     """Run the matcher over every receive (or every message when ``unit`` is
     (batch_id, message_id)) and write results, notices and attempts under ``out``.
@@ -36,25 +37,28 @@ def process_receives(spark: SparkSession, arrivals: DataFrame, aois: DataFrame,
     A result folder holds, besides its matches, one row of each unit without
     subscription and tiles.  So every receive that is processed replaces its
     earlier result, also when it now fails or matches nothing.
-    ``before_notices`` runs once the results are written.  Returns the
+    ``tiles`` is a table, or a function that returns the tiles of the announced
+    files (``path``, ``event_time``).  ``before_notices`` runs once the results are written.  Returns the
     DataFrames written, read back from storage.
     """
     unit = list(unit)
-    plan = plan_grid(aois)
-    tiles = spread(tiles)
-    messages, entries = R.messages_and_entries(arrivals)
+    # Bodies are parsed once; every later step reads the parsed records.
+    messages, entries = R.split_envelopes(parse_envelopes(arrivals).checkpoint())
+    tiles = spread(tiles(entries) if callable(tiles) else tiles)
     # Cut lineage once: every later step reads the per-message status.  Persisting
     # first lets the checkpoint write reuse the computed rows instead of recomputing.
     computed = R.message_status(messages, entries, tiles).persist()
     status = computed.checkpoint()
     computed.unpersist()
-    rows = R.good_tiles(entries, status, tiles)
-    matches = R.unit_matches(aois, rows, unit, plan=plan).select("aois", "tiles", "n_tiles", *unit)
     processed = status.select(*unit).distinct().select(
         F.lit(None).cast("string").alias("aois"), F.lit(None).cast("array<string>").alias("tiles"),
         F.lit(0).cast("long").alias("n_tiles"), *unit)
     results = f"{out}/intersects"
-    write_keyed(matches.unionByName(processed), results, ["batch_id"])
+    found = processed
+    if not status.where(~F.col("failed") & (F.size("source_files") > 0)).isEmpty():
+        rows = R.good_tiles(entries, status, tiles)
+        found = found.unionByName(R.unit_matches(aois, rows, unit, plan=plan_grid(aois)).select(processed.columns))
+    write_keyed(found, results, ["batch_id"])
     if before_notices is not None:
         before_notices()
     notices = R.notice_rows(status, out) if unit == ["batch_id"] else _per_message_notices(status, out)
