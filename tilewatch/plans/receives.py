@@ -196,7 +196,7 @@ def split_tile_files(spark: SparkSession, root: str, out: str | None = None,
         "_file", F.floor(F.col("_idx") / F.lit(rows_per_file)).cast("long")).drop("_idx")
     path = out or run_dir(spark, "split_tile_files")
     write_geoparquet(numbered.repartition(F.col("_file")), path, file_col="_file")
-    return spark.read.parquet(path).select("pk_and_model", "geometry", "geometry_bbox",
+    return spark.read.schema(tiles.schema).parquet(path).select("pk_and_model", "geometry", "geometry_bbox",
                                            F.col("_metadata.file_path").alias("file"))
 
 

@@ -48,3 +48,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/tilewatch/{job}/{uuid.uuid4().hex}"
+
+
+def make_dir(spark: SparkSession, path: str) -> str:
+    """Create a folder, so that it can be read before anything is written to it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return path

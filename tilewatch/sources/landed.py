@@ -7,6 +7,8 @@ there from the table of all tiles, once; every later read lists their folders.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +59,14 @@ def open_versions(tiles: DataFrame, store: str, named: DataFrame) -> DataFrame:
     return spark.read.schema(TILE).parquet(*(_folder(store, version) for version in found))
 
 
+def announced_tiles(tiles: DataFrame, store: str) -> Callable[[DataFrame], DataFrame]:
+    """A function from announced files (``path, event_time``) to their tile rows."""
+    def read(entries: DataFrame) -> DataFrame:
+        return open_versions(tiles, store, entries.select(F.col("path").alias("source_file"), F.col("event_time").alias("landed_at")))
+
+    return read
+
+
 def _store(tiles: DataFrame, store: str, versions: DataFrame, rows: list) -> None:
     """Copy versions into the store; each folder appears whole or not at all."""
     # The range of landing times lets Parquet skip row groups of other days.

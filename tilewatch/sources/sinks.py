@@ -10,11 +10,14 @@ and then renamed, so a retried task overwrites rather than duplicates.
 from __future__ import annotations
 
 import json
+import uuid
 
 import pyarrow as pa
+import pyarrow.compute
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tilewatch.sources.tables import versions
@@ -103,6 +106,26 @@ FILE_SUMMARY = StructType([
 ])
 
 
+def _put(table: pa.Table, folder: str, stem: str, srid: int, float32_bbox: bool, box: str) -> str:
+    """Write one GeoParquet file, under another name until it is whole; returns its path."""
+    if float32_bbox and box in table.column_names:
+        f32 = pa.struct([(k, pa.float32()) for k in ("xmin", "ymin", "xmax", "ymax")])
+        table = table.set_column(table.column_names.index(box), box, table.column(box).cast(f32))
+    extent = None
+    if box in table.column_names and table.num_rows:
+        b = table.column(box).combine_chunks()
+        found = [pa.compute.min_max(b.field(k)) for k in ("xmin", "ymin", "xmax", "ymax")]
+        extent = [v["min"].as_py() for v in found[:2]] + [v["max"].as_py() for v in found[2:]]
+    table = table.cast(table.schema.with_metadata({b"geo": geo_metadata(None if extent is None or None in extent else extent, srid, box=box)}))
+    fs, base = _local(folder)
+    fs.create_dir(base, recursive=True)
+    final, draft = f"{base}/{stem}.parquet", f"{base}/_tmp-{stem}-{uuid.uuid4().hex}.parquet"
+    with fs.open_output_stream(draft) as out:
+        pq.write_table(table, out, compression="zstd", row_group_size=ROW_GROUP_ROWS)
+    fs.move(draft, final)
+    return final
+
+
 def write_geoparquet(df: DataFrame, path: str, srid: int = 4326, file_col: str | None = None,
                      float32_bbox: bool = False, box: str = "geometry_bbox") -> int:
     """Write ``df`` as zstd GeoParquet files under ``path``; returns files written.
@@ -121,16 +144,12 @@ def write_geoparquet(df: DataFrame, path: str, srid: int = 4326, file_col: str |
         raise FileExistsError(f"{target} exists; write to a new folder")
 
     def write(batches):
-        import uuid as _uuid
-
         from pyspark import TaskContext
 
         tables = [pa.Table.from_batches([b]) for b in batches]
         if not tables:
             return
         table = pa.concat_tables(tables)
-        fs, base = _local(target)
-        fs.create_dir(base, recursive=True)
         pid = TaskContext.get().partitionId()
         if file_col is None:
             groups = [(f"part-{pid:05d}", table)]
@@ -141,32 +160,14 @@ def write_geoparquet(df: DataFrame, path: str, srid: int = 4326, file_col: str |
                 groups.append((f"part-{int(k):07d}", table.filter(pa.compute.equal(
                     table.column(file_col), k))))
         for stem, t in groups:
-            t = t.select(cols)
-            if float32_bbox and box in t.column_names:
-                f32 = pa.struct([(k, pa.float32()) for k in ("xmin", "ymin", "xmax", "ymax")])
-                idx = t.column_names.index(box)
-                t = t.set_column(idx, box, t.column(box).cast(f32))
-            bx = None
-            if box in t.column_names and t.num_rows:
-                b = t.column(box).combine_chunks()
-                vals = [pa.compute.min_max(b.field(k)) for k in ("xmin", "ymin", "xmax", "ymax")]
-                lo = [v["min"].as_py() for v in vals[:2]]
-                hi = [v["max"].as_py() for v in vals[2:]]
-                if None not in lo + hi:
-                    bx = lo + hi
-            schema = t.schema.with_metadata({b"geo": geo_metadata(bx, srid, box=box)})
-            t = t.cast(schema)
-            final = f"{base}/{stem}.parquet"
-            tmp = f"{base}/_tmp-{stem}-{_uuid.uuid4().hex}.parquet"
-            with fs.open_output_stream(tmp) as out:
-                pq.write_table(t, out, compression="zstd", row_group_size=ROW_GROUP_ROWS)
-            fs.move(tmp, final)
-            yield pa.RecordBatch.from_pydict({"file": [final], "n_rows": [t.num_rows]},
-                                             schema=pa.schema([("file", pa.string()),
-                                                               ("n_rows", pa.int64())]))
-
-    summary = df.mapInArrow(write, FILE_SUMMARY)
-    return summary.agg(F.count(F.lit(1))).first()[0]
+            yield pa.RecordBatch.from_pydict(
+                {"file": [_put(t.select(cols), target, stem, srid, float32_bbox, box)], "n_rows": [t.num_rows]},
+                schema=pa.schema([("file", pa.string()), ("n_rows", pa.int64())]))
+
+    files = df.mapInArrow(write, FILE_SUMMARY).agg(F.count(F.lit(1))).first()[0]
+    if not files:  # readers need one file to learn the columns from
+        _put(to_arrow_schema(df.select(cols).schema).empty_table(), target, "part-00000", srid, float32_bbox, box)
+    return max(files, 1)
 
 
 def publish_geoparquet(df: DataFrame, path: str, **options) -> str:

@@ -23,8 +23,8 @@ from tilewatch.operators.arrivals import MAX_BATCH
 from tilewatch.operators.audit import DEAD_LETTER_AFTER
 from tilewatch.operators.publishing import number_rows
 from tilewatch.plans.receives import process_receives
-from tilewatch.session import run_dir
-from tilewatch.sources.landed import open_versions
+from tilewatch.session import make_dir, run_dir
+from tilewatch.sources.landed import announced_tiles
 from tilewatch.sources.sinks import write_keyed
 from tilewatch.sources.tables import read_table, scan_aois, table_path
 from tilewatch.streaming.jobs import MAX_FILES_PER_TRIGGER, read_stream
@@ -99,20 +99,15 @@ def stream_redelivery(spark: SparkSession, root: str, out: str | None = None, ma
     """
     base = out or run_dir(spark, "stream_redelivery")
     tiles = read_table(spark, root, "tiles")
-    log = f"{base}/outcomes"
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    log = make_dir(spark, f"{base}/outcomes")
     step = on_step if on_step is not None else lambda name, epoch: None
 
-    def announced(entries: DataFrame) -> DataFrame:
-        return open_versions(tiles, f"{base}/landed", entries.select(F.col("path").alias("source_file"), F.col("event_time").alias("landed_at")))
-
     def each(batch: DataFrame, epoch: int) -> None:
         due = batch.checkpoint()
         if due.isEmpty():
             return
         arrivals = _receives(due, epoch).checkpoint()
-        done = process_receives(spark, arrivals, scan_aois(spark, table_path(root, "aois")), announced, base,
+        done = process_receives(spark, arrivals, scan_aois(spark, table_path(root, "aois")), announced_tiles(tiles, f"{base}/landed"), base,
                                 unit=("batch_id", "message_id"), before_notices=lambda: step("results", epoch))
         outcomes = done["status"].select("message_id", "batch_id", "failed", "error").join(
             arrivals.select("message_id", "version", "attempt"), "message_id").withColumn("epoch", F.lit(epoch).cast("long")).checkpoint()
