@@ -16,7 +16,7 @@ from itertools import cycle
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewatch.llm.tables import save, with_total_before
@@ -107,6 +107,7 @@ def take_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: each row as often as it has copies, the last one cut to the words that are left.
 
     ``mix`` is the result of ``mix_sources(docs)``; columns stay as they are.
+    Rows without a ``doc_id`` are not taken, as nothing tells their parts apart.
     """
     @F.udf("string", useArrow=True)
     def first_words(text: str, n: int):
@@ -115,9 +116,14 @@ def take_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
         words = find_words(pa.array([text]))
         return text.encode()[:int(words.ends[n - 1])].decode()
 
-    taken = mix.where("taken > 0").select(F.col("doc_id").alias("_of"), F.col("size").alias("_size"), F.col("taken").alias("_taken"),
-                                          F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).distinct()
-    docs = docs.join(taken, F.col("doc_id") == F.col("_of"))
-    left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
-    part = first_words(F.when(left < F.col("_size"), F.col("text")), left.cast("int"))
-    return docs.withColumn("text", F.coalesce(part, "text")).drop("_of", "_size", "_taken", "_copy")
+    takes = mix.where("size > 0").groupBy(F.col("doc_id").alias("_of")).agg(F.sort_array(F.collect_list(F.struct("size", "taken", "copies"))).alias("_takes"))
+    rows = docs.join(takes.where("size(_takes) = 1"), F.col("doc_id") == F.col("_of")).withColumn("_take", F.get("_takes", F.lit(0)))
+    again = takes.where("size(_takes) > 1")
+    if not again.isEmpty():  # rows of the same id take their parts in turn, by size
+        size = F.regexp_count("text", F.lit(WORD))
+        turn = F.row_number().over(Window.partitionBy("_of").orderBy(size, "text"))
+        rows = rows.unionByName(docs.where(size > 0).join(again, F.col("doc_id") == F.col("_of")).withColumn("_take", F.get("_takes", turn - 1)))
+    rows = rows.where("_take.taken > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_take.copies")))
+    left = F.col("_take.taken") - (F.col("_copy") - 1) * F.col("_take.size")
+    part = first_words(F.when(left < F.col("_take.size"), F.col("text")), left.cast("int"))
+    return rows.withColumn("text", F.coalesce(part, "text")).select(docs.columns)

@@ -84,7 +84,8 @@ def repeated_passages(docs: DataFrame, size: int = 50) -> tuple[DataFrame, DataF
     anchor) and ``spans`` (``doc_id`` and ``spans``, an array of ``start`` and
     ``run``: the windows from word ``start`` on, ``run`` of them).  Windows are
     judged on the texts as given.  Rows with equal ``doc_id`` do not repeat
-    each other.  Texts that are null or shorter than ``size`` have no windows.
+    each other.  Texts that are null or shorter than ``size``, and rows without
+    a ``doc_id``, have no windows.
     """
     period = max(p for p in COVERS if 2 * size >= 3 * p)
     width, cover = size - period + 1, np.isin(np.arange(period), COVERS[period])
@@ -107,7 +108,7 @@ def repeated_passages(docs: DataFrame, size: int = 50) -> tuple[DataFrame, DataF
             yield _batch(keys[~rest], np.zeros((~rest).sum(), np.uint64), own[~rest], first[~rest], count[~rest], (low != high)[~rest])
 
     by_hash = Window.partitionBy("route", "again")
-    shared = docs.where("text is not null").mapInArrow(anchors, ROW).withColumn("low", F.min("doc_id").over(by_hash)).withColumn(
+    shared = docs.where("text is not null and doc_id is not null").mapInArrow(anchors, ROW).withColumn("low", F.min("doc_id").over(by_hash)).withColumn(
         "high", F.max("doc_id").over(by_hash)).where("known or low != high")
     ranges = shared.groupBy("doc_id").agg(F.collect_set(F.struct("start", "run")).alias("ranges"))
     candidates = save(docs.join(ranges, "doc_id"), "repeat-candidates")
