@@ -27,14 +27,23 @@ LEAST_LANGUAGE_SCORE = 0.2
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or unlike every language of the corpus."""
-    found = identify(docs, learn_profiles(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    # Whole rows are set aside, as documents may have columns named like the results.
+    found = identify(docs.select("text", F.struct(*docs.columns).alias("row")), learn_profiles(docs))
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose sets of five-word shingles are 80 % alike."""
+    """Keep one document of each group whose sets of five-word shingles are 80 % alike.
+
+    Of several rows with the same ``doc_id`` one stays.  Rows without one go, as
+    nothing tells them apart from here on.
+    """
     groups = similar_groups(docs, n=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n"))
+    rows = docs.join(kept, "doc_id", "left_semi")
+    if not kept.where("n > 1").isEmpty():
+        rows = rows.dropDuplicates(["doc_id"])
+    return rows.select(docs.columns)
 
 
 def repeats_cut(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
