@@ -27,9 +27,11 @@ LEAST_LANGUAGE_SCORE = 0.2
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or unlike every language of the corpus."""
-    # Whole rows are set aside, as documents may have columns named like the results.
-    found = identify(docs.select("text", F.struct(*docs.columns).alias("row")), learn_profiles(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("row.*")
+    # Columns are renamed meanwhile, as documents may have some named like the results.
+    names = {c: "text" if c == "text" else f"_{c}" for c in docs.columns}
+    found = identify(docs.withColumnsRenamed(names), learn_profiles(docs))
+    found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return found.select(*(F.col(own).alias(c) for c, own in names.items()))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
