@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tilewatch.functions.envelopes import (
     decode_key,
@@ -75,87 +75,110 @@ def batch_sources(paths: DataFrame) -> DataFrame:
             .withColumn("n_files", F.size("source_files")))
 
 
-MICRO_BATCH_SCHEMA = StructType([
-    StructField("queue_name", StringType()),
-    StructField("message_id", StringType()),
-    StructField("batch_seq_local", LongType()),
-    StructField("pos", IntegerType()),
-    StructField("session", LongType()),
-])
-
-
-def _greedy(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["sent_at", "message_id"], kind="mergesort")
-    t = pdf["sent_at"].to_numpy()
-    seq = []
-    pos = []
-    b = 0
-    start = None
-    count = 0
-    for ti in t:
-        if start is None or count >= MAX_BATCH or (ti - start) > pd.Timedelta(seconds=WAIT_SECONDS):
-            b += 1
-            start = ti
-            count = 0
-        seq.append(b)
-        pos.append(count)
-        count += 1
-    return pd.DataFrame({"queue_name": pdf["queue_name"].to_numpy(),
-                         "message_id": pdf["message_id"].to_numpy(),
-                         "batch_seq_local": seq, "pos": pos,
-                         "session": pdf["session"].to_numpy()})
+#: Queues are cut in slices of this many seconds, longer than a receive lasts; so many slices are chained in one task.
+SLICE_SECONDS, CHAINED = 10, 360
+
+
+def _next_starts(times: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """For a receive that starts at each of a slice's messages: where the next one starts, counted on into the messages ``after``."""
+    late = np.searchsorted(np.concatenate([times, after]), times + WAIT_SECONDS * 1_000_000, "right")
+    return np.minimum(np.arange(len(times)) + MAX_BATCH, late)
+
+
+def _slice_steps(own: pd.DataFrame, following: pd.DataFrame) -> pd.DataFrame:
+    """What each possible first start in a slice leads to.
+
+    ``leaves`` is the first start in the next slice, ``receives`` how many start
+    in this one, and ``held`` how many messages the last of them takes from it.
+    The last entry is for a slice without a start.
+    """
+    if own.empty:
+        return pd.DataFrame(columns=["queue_name", "slice", "leaves", "receives", "held"])
+    n = len(own)
+    after = np.sort(following["then"].to_numpy()) if len(following) else np.zeros(0, np.int64)
+    steps = _next_starts(np.sort(own["at"].to_numpy()), after)
+    leaves, receives, held = (np.zeros(n + 1, np.int64) for _ in range(3))
+    for i in range(n - 1, -1, -1):
+        to = steps[i]
+        inside = to < n
+        leaves[i], receives[i], held[i] = (leaves[to], receives[to] + 1, held[to]) if inside else (to - n, 1, n - i)
+    entries = slice(0, MAX_BATCH)  # a receive that began earlier takes fewer messages than that
+    return pd.DataFrame({"queue_name": own["queue_name"].iloc[:1], "slice": own["slice"].iloc[:1],
+                         "leaves": [leaves[entries]], "receives": [receives[entries]], "held": [held[entries]]})
+
+
+def _chain(steps: pd.DataFrame) -> pd.DataFrame:
+    """The steps of successive slices as one, for every first start in the first of them."""
+    steps = steps.sort_values("slice")
+    at = np.arange(len(steps["leaves"].iloc[0]))
+    receives = np.zeros(len(at), np.int64)
+    for leaves, more, left in zip(steps["leaves"], steps["receives"], steps["held"], strict=True):
+        receives += more[at]
+        held, at = left[at], leaves[at]
+    return pd.DataFrame({"queue_name": steps["queue_name"].iloc[:1].to_numpy(), "part": steps["part"].iloc[:1].to_numpy(),
+                         "leaves": [at], "receives": [receives], "held": [held]})
+
+
+def _walk(steps: pd.DataFrame, order: str, entry: int = 0, before: int = 0, held: int = 0) -> pd.DataFrame:
+    """Follow a queue through ``steps`` from a known first start.
+
+    Adds to each: its first start (``entry``), the number of receives ``before``
+    it, and how many messages the last of these ``held`` already.
+    """
+    steps = steps.sort_values(order)
+    rows = []
+    for leaves, receives, left in zip(steps["leaves"], steps["receives"], steps["held"], strict=True):
+        rows.append((entry, before, held))
+        entry, before, held = int(leaves[entry]), before + int(receives[entry]), int(left[entry])
+    walked = pd.DataFrame(rows, columns=["entry", "before", "held"], index=steps.index)
+    return pd.concat([steps[["queue_name", order]], walked], axis=1)
+
+
+def _walk_slices(steps: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+    return _walk(steps, "slice", *(int(start[c].iloc[0]) for c in ("entry", "before", "held")))
+
+
+def _cut(own: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+    """Number a slice's messages; those before its first start belong to the last receive of the slice before."""
+    own = own.sort_values(["at", "message_id"])
+    entry, number, held = (int(start[c].iloc[0]) for c in ("entry", "before", "held"))
+    steps = _next_starts(own["at"].to_numpy(), np.zeros(0, np.int64))
+    starts = [-held] if entry else []
+    while entry < len(own):
+        starts.append(entry)
+        entry = int(steps[entry])
+    places = np.arange(len(own))
+    which = np.searchsorted(starts, places, "right") - 1
+    first = number if starts and starts[0] < 0 else number + 1
+    return pd.DataFrame({"queue_name": own["queue_name"], "message_id": own["message_id"],
+                         "batch_seq": first + which, "pos": places - np.array(starts)[which]})
 
 
 def micro_batches(envelopes: DataFrame) -> DataFrame:
     """Cut each queue's messages into receives of at most 100 gathered within 5 s.
 
-    A gap of more than 5 s always starts a new receive, so the feed splits
-    into independent sessions.  Session starts are found with windows
-    partitioned by (queue, hour), fixing up each hour's first message from the
-    previous hour's last one, so no task holds a whole queue.  The greedy cut
-    runs per session, and batch numbers are prefix sums over sessions, taken
-    per hour and then over the (small) table of hours.
+    Where a receive starts depends on all before it, yet a busy queue is cut by
+    many tasks.  At most 100 messages of a slice of time can be the first to
+    start a receive there.  For each of them, one task per slice finds where the
+    cut enters the next slice; these small tables are chained, first within
+    each hour and then over the hours of a queue; and each slice is cut from its known entry.
     """
-    hour = F.expr("INTERVAL 1 HOURS")
-    msgs = (envelopes.groupBy("message_id")
-                     .agg(F.min("sent_at").alias("sent_at"), F.min("queue_name").alias("queue_name"))
-                     .withColumn("_bucket", F.date_trunc("hour", "sent_at")))
-    w = Window.partitionBy("queue_name", "_bucket").orderBy("sent_at", "message_id")
-    last = msgs.groupBy("queue_name", "_bucket").agg(F.max("sent_at").alias("_last"))
-    msgs = (msgs.withColumn("_prev", F.lag("sent_at").over(w))
-                .join(last.select("queue_name", (F.col("_bucket") + hour).alias("_bucket"), "_last"),
-                      ["queue_name", "_bucket"], "left"))
-    prev = F.coalesce(F.col("_prev"), F.col("_last"))
-    start = prev.isNull() | (F.col("sent_at") > prev + F.expr(f"INTERVAL {WAIT_SECONDS} SECONDS"))
-    key = F.when(start, F.struct(F.col("sent_at").alias("t"), F.col("message_id").alias("m")))
-    msgs = msgs.withColumn("_key", key).withColumn(
-        "_local", F.max("_key").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    per_bucket = msgs.groupBy("queue_name", "_bucket").agg(F.max("_key").alias("_bkey"))
-    wb = Window.partitionBy("queue_name").orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    carry = per_bucket.select("queue_name", "_bucket", F.max("_bkey").over(wb).alias("_carry"))
-    msgs = msgs.join(carry, ["queue_name", "_bucket"], "left")
-    sess = F.coalesce(F.col("_local"), F.col("_carry"))
-    msgs = msgs.select("queue_name", "message_id", "sent_at",
-                       F.xxhash64("queue_name", sess["t"], sess["m"]).alias("session"),
-                       sess["t"].alias("_st"), sess["m"].alias("_sm"))
-    cut = (msgs.select("queue_name", "message_id", "sent_at", "session")
-               .groupBy("queue_name", "session").applyInPandas(_greedy, MICRO_BATCH_SCHEMA))
-    sessions = (cut.groupBy("queue_name", "session").agg(F.max("batch_seq_local").alias("n"))
-                   .join(msgs.select("session", "_st", "_sm").distinct(), "session")
-                   .withColumn("_sb", F.date_trunc("hour", "_st")))
-    ws = Window.partitionBy("queue_name", "_sb").orderBy("_st", "_sm").rowsBetween(
-        Window.unboundedPreceding, -1)
-    sessions = sessions.withColumn("_in", F.coalesce(F.sum("n").over(ws), F.lit(0)))
-    hours = sessions.groupBy("queue_name", "_sb").agg(F.sum("n").alias("_hn"))
-    wh = Window.partitionBy("queue_name").orderBy("_sb").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.withColumn("_before", F.coalesce(F.sum("_hn").over(wh), F.lit(0)))
-    offsets = sessions.join(hours, ["queue_name", "_sb"]).select(
-        "session", (F.col("_before") + F.col("_in")).alias("offset"))
-    return (cut.join(offsets, "session")
-               .select("queue_name", "message_id",
-                       (F.col("offset") + F.col("batch_seq_local")).cast("long").alias("batch_seq"),
-                       "pos"))
+    messages = envelopes.groupBy("message_id").agg(F.unix_micros(F.min("sent_at")).alias("at"), F.min("queue_name").alias("queue_name"))
+    messages = messages.withColumn("slice", F.floor(F.col("at") / (SLICE_SECONDS * 1_000_000)))
+    first = Window.partitionBy("queue_name", "slice").orderBy("at", "message_id")
+    heads = messages.withColumn("n", F.row_number().over(first)).where(F.col("n") <= MAX_BATCH).select(
+        F.col("queue_name").alias("queue"), (F.col("slice") - 1).alias("before"), F.col("at").alias("then"))
+    by_slice = messages.groupBy("queue_name", "slice")
+    steps = by_slice.cogroup(heads.groupBy("queue", "before")).applyInPandas(
+        _slice_steps, "queue_name string, slice long, leaves array<long>, receives array<long>, held array<long>")
+    by_part = steps.withColumn("part", F.floor(F.col("slice") / CHAINED)).groupBy("queue_name", "part")
+    parts = by_part.applyInPandas(_chain, "queue_name string, part long, leaves array<long>, receives array<long>, held array<long>")
+    found = "entry long, before long, held long"
+    entries = parts.groupBy("queue_name").applyInPandas(lambda rows: _walk(rows, "part"), f"queue_name string, part long, {found}")
+    slices = by_part.cogroup(entries.groupBy("queue_name", "part")).applyInPandas(
+        _walk_slices, f"queue_name string, slice long, {found}")
+    return by_slice.cogroup(slices.groupBy("queue_name", "slice")).applyInPandas(
+        _cut, "queue_name string, message_id string, batch_seq long, pos int")
 
 
 def redelivered_messages(arrivals: DataFrame) -> DataFrame:
