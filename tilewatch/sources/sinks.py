@@ -9,9 +9,11 @@ and then renamed, so a retried task overwrites rather than duplicates.
 
 from __future__ import annotations
 
+import itertools
 import json
 import uuid
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 import pyarrow.parquet as pq
@@ -106,24 +108,46 @@ FILE_SUMMARY = StructType([
 ])
 
 
-def _put(table: pa.Table, folder: str, stem: str, srid: int, float32_bbox: bool, box: str) -> str:
-    """Write one GeoParquet file, under another name until it is whole; returns its path."""
-    if float32_bbox and box in table.column_names:
-        f32 = pa.struct([(k, pa.float32()) for k in ("xmin", "ymin", "xmax", "ymax")])
-        table = table.set_column(table.column_names.index(box), box, table.column(box).cast(f32))
-    extent = None
-    if box in table.column_names and table.num_rows:
-        b = table.column(box).combine_chunks()
-        found = [pa.compute.min_max(b.field(k)) for k in ("xmin", "ymin", "xmax", "ymax")]
-        extent = [v["min"].as_py() for v in found[:2]] + [v["max"].as_py() for v in found[2:]]
-    table = table.cast(table.schema.with_metadata({b"geo": geo_metadata(None if extent is None or None in extent else extent, srid, box=box)}))
+def _row_groups(batches):
+    """The batches gathered into tables of about one row group."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= ROW_GROUP_ROWS:
+            yield pa.Table.from_batches(held)
+            held, n = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _put(tables, folder: str, stem: str, srid: int, float32_bbox: bool, box: str) -> tuple[str, int]:
+    """Write one GeoParquet file, table by table, under another name until it is whole.
+
+    Returns its path and number of rows.
+    """
     fs, base = _local(folder)
     fs.create_dir(base, recursive=True)
     final, draft = f"{base}/{stem}.parquet", f"{base}/_tmp-{stem}-{uuid.uuid4().hex}.parquet"
+    writer, extents, n_rows = None, [], 0
     with fs.open_output_stream(draft) as out:
-        pq.write_table(table, out, compression="zstd", row_group_size=ROW_GROUP_ROWS)
+        for table in tables:
+            if float32_bbox and box in table.column_names:
+                f32 = pa.struct([(k, pa.float32()) for k in ("xmin", "ymin", "xmax", "ymax")])
+                table = table.set_column(table.column_names.index(box), box, table.column(box).cast(f32))
+            if box in table.column_names:
+                b = table.column(box).combine_chunks()
+                extents.append([pa.compute.min_max(b.field(k))[end].as_py()
+                                for k, end in (("xmin", "min"), ("ymin", "min"), ("xmax", "max"), ("ymax", "max"))])
+            writer = writer or pq.ParquetWriter(out, table.schema, compression="zstd")
+            writer.write_table(table, row_group_size=ROW_GROUP_ROWS)
+            n_rows += table.num_rows
+        extents = [e for e in extents if None not in e]
+        extent = [f(side) for f, side in zip((min, min, max, max), zip(*extents, strict=True), strict=True)] if extents else None
+        writer.add_key_value_metadata({b"geo": geo_metadata(extent, srid, box=box)})
+        writer.close()
     fs.move(draft, final)
-    return final
+    return final, n_rows
 
 
 def write_geoparquet(df: DataFrame, path: str, srid: int = 4326, file_col: str | None = None,
@@ -143,30 +167,32 @@ def write_geoparquet(df: DataFrame, path: str, srid: int = 4326, file_col: str |
     if folder.getFileSystem(context._jsc.hadoopConfiguration()).exists(folder):
         raise FileExistsError(f"{target} exists; write to a new folder")
 
+    def pieces(batches):
+        for batch in batches:
+            numbers = batch.column(file_col).to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(numbers)]
+            for start, end in itertools.pairwise(cuts):
+                if start < end:
+                    yield f"part-{numbers[start]:07d}", batch.slice(start, end - start).select(cols)
+
     def write(batches):
         from pyspark import TaskContext
 
-        tables = [pa.Table.from_batches([b]) for b in batches]
-        if not tables:
-            return
-        table = pa.concat_tables(tables)
-        pid = TaskContext.get().partitionId()
         if file_col is None:
-            groups = [(f"part-{pid:05d}", table)]
+            stem = f"part-{TaskContext.get().partitionId():05d}"
+            parts = ((stem, batch) for batch in batches)
         else:
-            keys = table.column(file_col).to_numpy()
-            groups = []
-            for k in sorted(set(keys.tolist())):
-                groups.append((f"part-{int(k):07d}", table.filter(pa.compute.equal(
-                    table.column(file_col), k))))
-        for stem, t in groups:
-            yield pa.RecordBatch.from_pydict(
-                {"file": [_put(t.select(cols), target, stem, srid, float32_bbox, box)], "n_rows": [t.num_rows]},
-                schema=pa.schema([("file", pa.string()), ("n_rows", pa.int64())]))
-
+            parts = pieces(batches)
+        for stem, part in itertools.groupby(parts, key=lambda x: x[0]):
+            file, n_rows = _put(_row_groups(batch for _, batch in part), target, stem, srid, float32_bbox, box)
+            yield pa.RecordBatch.from_pydict({"file": [file], "n_rows": [n_rows]},
+                                             schema=pa.schema([("file", pa.string()), ("n_rows", pa.int64())]))
+
+    if file_col is not None:
+        df = df.sortWithinPartitions(file_col)
     files = df.mapInArrow(write, FILE_SUMMARY).agg(F.count(F.lit(1))).first()[0]
     if not files:  # readers need one file to learn the columns from
-        _put(to_arrow_schema(df.select(cols).schema).empty_table(), target, "part-00000", srid, float32_bbox, box)
+        _put([to_arrow_schema(df.select(cols).schema).empty_table()], target, "part-00000", srid, float32_bbox, box)
     return max(files, 1)
 
 
