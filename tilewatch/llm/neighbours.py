@@ -17,35 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilewatch.functions.curves import hilbert_keys
 from tilewatch.llm.tables import save
 
 FOUND = "query_id long, vec_id long, score double"
 
 
-def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
-    """Place on a Hilbert curve of integer points with ``bits`` bits a dimension."""
-    x = points.astype(np.int64).T.copy()
-    n = len(x)
-    for level in range(bits - 1, 0, -1):
-        top = 1 << level
-        for i in range(n):
-            turned = (x[i] & top) > 0
-            swap = np.where(turned, 0, (x[0] ^ x[i]) & (top - 1))
-            x[0] ^= np.where(turned, top - 1, swap)
-            x[i] ^= swap
-    for i in range(1, n):
-        x[i] ^= x[i - 1]
-    flip = np.zeros_like(x[0])
-    for level in range(bits - 1, 0, -1):
-        flip ^= np.where((x[n - 1] >> level) & 1, (1 << level) - 1, 0)
-    x ^= flip
-    key = np.zeros_like(x[0])
-    for level in range(bits - 1, -1, -1):
-        for i in range(n):
-            key = (key << 1) | ((x[i] >> level) & 1)
-    return key
-
-
 def _matrix(column) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy().astype(float).reshape(len(column), -1) if len(column) else np.zeros((0, 1))
@@ -68,13 +45,13 @@ def _found(parts) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts, strict=True)], ["query_id", "vec_id", "score"])
 
 
-def nearest(vectors: DataFrame, is_query, k: int = 5, curves: int = 4, dims: int = 6, window: int = 256, exact: bool = True,
+def nearest(vectors: DataFrame, is_query, k: int = 5, curves: int = 8, dims: int = 6, window: int = 1024, exact: bool = True,
             block: int = 8192, seed: int = 5) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest others by cosine of every row where ``is_query`` holds.
 
-    ``vectors`` has ``vec_id`` and ``embedding``.  Vectors that are null, zero,
-    hold null or non-finite components, or have another length than most, take
-    no part.  Ties go to the smaller ``vec_id``; equal vectors are all
+    ``vectors`` has ``vec_id`` and ``embedding``.  Vectors that are null, zero
+    or hold null or non-finite components take no part; shorter ones count as
+    if filled up with zeros.  Ties go to the smaller ``vec_id``; equal vectors are all
     candidates.  Rows with a query's own ``vec_id`` are not its neighbours.
     ``exact`` adds the pass over all vectors in blocks of ``block`` rows.
     """
@@ -84,10 +61,11 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, curves: int = 4, dims: int
     rows = rows.where("norm > 0 and norm < double('infinity')").select(
         "vec_id", F.transform("embedding", lambda x: x / F.col("norm")).alias("unit"), is_query.alias("asks"))
     rows = save(rows, "unit-vectors")
-    size = rows.groupBy(F.size("unit").alias("size")).agg(F.count("*").alias("n"), F.count_if("asks").alias("asks")).orderBy(F.desc("n"), "size").first()
-    if size is None:
+    size = rows.agg(F.max(F.size("unit")), F.count("*"), F.count_if("asks"), F.min(F.size("unit"))).first()
+    if not size[1]:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("unit") == size[0])
+    if size[3] < size[0]:
+        rows = rows.withColumn("unit", F.concat("unit", F.array_repeat(F.lit(0.0), F.lit(size[0]) - F.size("unit"))))
     random = np.random.default_rng(seed)
     dims = min(dims, size[0])
     maps = [np.linalg.qr(random.normal(size=(size[0], dims)))[0] for _ in range(curves)]
