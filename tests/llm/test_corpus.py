@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -16,6 +17,7 @@ from tilewatch.llm.language import identify, learn_profiles
 from tilewatch.llm.mixing import fill_targets, mix_sources
 from tilewatch.llm.neighbours import nearest
 from tilewatch.llm.packing import pack
+from tilewatch.llm import pages
 from tilewatch.llm.pages import main_text
 from tilewatch.llm.quality import gains, kneser_ney, log_probability, score_quality
 from tilewatch.llm.shards import assign_shards
@@ -280,3 +282,37 @@ def test_neighbours_equal_brute_force(spark):
         scores = np.round(unit @ unit[q], 12)
         best = sorted((i for i in range(300) if i != q), key=lambda i: (-scores[i], i))[:5]
         assert [found[q, r] for r in range(1, 6)] == best
+
+
+def test_curves_alone_find_neighbours_of_clustered_vectors(spark):
+    from pyspark.sql import functions as F
+
+    random = np.random.default_rng(3)
+    # Made-up topics: vectors of one lie near each other, in more dimensions than the curves have; some lack the last components.
+    data = (random.normal(size=(300, 48))[np.arange(6000) % 300] + 0.3 * random.normal(size=(6000, 48))).astype(np.float32)
+    data[::7, 40:] = 0
+    rows = [(i, x.tolist()[:40] if i % 7 == 0 else x.tolist()) for i, x in enumerate(data)]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0, window=64, exact=False)
+    found = {(r.query_id, r.vec_id) for r in found.collect()}
+    unit = data / np.linalg.norm(data.astype(float), axis=1)[:, None]
+    scores = unit[::50] @ unit.T
+    scores[np.arange(120), np.arange(0, 6000, 50)] = -2
+    best = {(50 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:5]}
+    assert len(found & best) >= 0.9 * len(best)
+
+
+def test_ratios_find_the_article_where_no_tag_tells(monkeypatch):
+    """Menus as long as the article, in elements that are named alike."""
+    text = "".join(f"<p>Sentence number {i} of this made-up article has quite a few words in it.</p>" for i in range(12))
+    menu = "".join(f"<span><a href='/{i}'><b>Entry</b> <i>number</i> <b>{i}</b></a></span><br><div><a href='/x'>More</a></div>" for i in range(60))
+    page = f"<body><div>{menu}</div><div>{text}</div><div>{menu}</div></body>"
+    expected = "\n".join(f"Sentence number {i} of this made-up article has quite a few words in it." for i in range(12))
+    assert main_text(page) == expected
+    monkeypatch.setattr(pages, "content_lines", lambda ratios: np.ones(len(ratios), bool))
+    assert main_text(page) != expected
+
+
+def test_unclosed_elements_take_linear_time():
+    start = time.perf_counter()
+    assert main_text("<div>x</span></section>" * 50_000)
+    assert time.perf_counter() - start < 20  # seconds; many minutes if each line went through all open elements

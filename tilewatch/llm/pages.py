@@ -38,40 +38,48 @@ PLAIN, WRAPPER, REMARKS, NEVER = range(4)
 
 
 class _Lines(HTMLParser):
-    """Collects ``lines``: the open elements, the text and the number of tags of each."""
+    """Collects ``lines``: the innermost element, the text and the number of tags of each.
+
+    Element ``i`` has the tag ``names[i]`` and the mark ``marks[i]``, and lies in
+    element ``parents[i]``, which has a smaller number; 0 holds the page.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[int, str, int]] = [(0, "", PLAIN)]  # number, tag, mark
-        self.lines: list[tuple[tuple, str, int]] = []
+        self.names, self.marks, self.parents = [""], [PLAIN], [0]
+        self.open, self.n_open = [0], Counter()
+        self.lines: list[tuple[int, str, int]] = []
         self.text: list[str] = []
-        self.tags = self.count = 0
+        self.tags = 0
 
     def end_line(self):
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((tuple(self.open), text, self.tags))
+            self.lines.append((self.open[-1], text, self.tags))
         self.text, self.tags = [], 0
 
+    def close_elements(self, first: int):
+        self.n_open.subtract(self.names[i] for i in self.open[first:])
+        del self.open[first:]
+
     def handle_starttag(self, tag, attrs):
         self.tags += 1
         if tag == "br":
             self.text.append(" ")
         if tag not in INLINE:
             self.end_line()
-            if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and self.open[-1][1] == tag:
-                self.open.pop()
+            if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and self.names[self.open[-1]] == tag:
+                self.close_elements(-1)
         if tag in VOID:
             return
         named = {k: v or "" for k, v in attrs}
-        within = {t for _, t, _ in self.open}
         names = [named.get(k, "") for k in ("class", "id")] if tag not in ("html", "body", "article", "main") else []
         if (tag in UNSEEN or "hidden" in named or named.get("aria-hidden") == "true"
                 or "display:none" in named.get("style", "").replace(" ", "").lower()):
             mark = NEVER
         elif any(map(COMMENTS.search, names)):
             mark = REMARKS
-        elif (tag in ASIDE or tag == "header" and not within & {"article", "main"}
+        elif (tag in ASIDE or tag == "header" and not (self.n_open["article"] or self.n_open["main"])
               or named.get("role", "").lower() in ROLES or any(map(NAMES.search, names))):
             mark = WRAPPER
         else:
@@ -80,17 +88,18 @@ class _Lines(HTMLParser):
             if mark == PLAIN:
                 return
             self.end_line()
-        self.count += 1
-        self.open.append((self.count, tag, mark))
+        self.open.append(len(self.names))
+        self.n_open[tag] += 1
+        for column, value in ((self.names, tag), (self.marks, mark), (self.parents, self.open[-2])):
+            column.append(value)
 
     def handle_endtag(self, tag):
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
-        at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][1] == tag), 0)
-        if at:
+        if self.n_open[tag]:
             self.end_line()
-            del self.open[at:]
+            self.close_elements(next(i for i in range(len(self.open) - 1, 0, -1) if self.names[self.open[i]] == tag))
 
     def handle_data(self, data):
         self.text.append(data)
@@ -111,52 +120,74 @@ def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return smooth >= limit
 
 
-def weigh(lines: list[tuple[tuple, str, int]]) -> Counter:
+def inherit(page: _Lines, own: list[bool]) -> list[bool]:
+    """Whether an element or one around it is so."""
+    out = own[:1]
+    for mine, parent in zip(own[1:], page.parents[1:], strict=True):
+        out.append(mine or out[parent])
+    return out
+
+
+def add_up(page: _Lines, own: list[int]) -> list[int]:
+    """By element, the sum over it and all that it holds."""
+    out = list(own)
+    for i in range(len(out) - 1, 0, -1):
+        out[page.parents[i]] += out[i]
+    return out
+
+
+def weigh(page: _Lines, lines: list[tuple[int, str, int]]) -> list[int]:
     """By element, the length of the content lines that it holds."""
-    weight: Counter = Counter()
+    weight = [0] * len(page.names)
     content = content_lines(np.array([len(text) / (1 + tags) for _, text, tags in lines], float))
-    for (path, text, _), marked in zip(lines, content.tolist(), strict=True):
-        if marked:
-            weight.update(dict.fromkeys(path, len(text)))
-    return weight
+    for (element, text, _), marked in zip(lines, content.tolist(), strict=True):
+        weight[element] += len(text) if marked else 0
+    return add_up(page, weight)
 
 
-def without_asides(lines: list[tuple[tuple, str, int]]) -> list[tuple[tuple, str, int]]:
+def without_asides(page: _Lines) -> list[tuple[int, str, int]]:
     """The lines outside marked elements, except marks that most of the text contradicts.
 
     An article outside all marks is the content, however short.  Otherwise a
     marked element with most of the text wraps the content; one named after
     comments does so only around an article.
     """
-    lines = [x for x in lines if all(mark != NEVER for _, _, mark in x[0])]
-    plain = [x for x in lines if not any(mark for _, _, mark in x[0])]
-    if len(plain) == len(lines) or any(tag in ("article", "main") for path, _, _ in plain for _, tag, _ in path):
+    unseen = inherit(page, [mark == NEVER for mark in page.marks])
+    lines = [x for x in page.lines if not unseen[x[0]]]
+    marked = inherit(page, [mark != PLAIN for mark in page.marks])
+    plain = [x for x in lines if not marked[x[0]]]
+    is_article = [name in ("article", "main") for name in page.names]
+    in_article = inherit(page, is_article)
+    if len(plain) == len(lines) or any(in_article[element] for element, _, _ in plain):
         return plain
-    weight = weigh(lines)
-    around = {x for path, _, _ in lines for i, x in enumerate(path) if any(tag in ("article", "main") for _, tag, _ in path[i:])}
-    wraps = {x for x in weight if weight[x] >= MOST * weight[lines[0][0][0]] and (x[2] != REMARKS or x in around)}
-    return [x for x in lines if all(not e[2] or e in wraps for e in x[0])]
+    weight, held = weigh(page, lines), [0] * len(page.names)
+    for element, _, _ in lines:
+        held[element] = 1
+    articles = add_up(page, [int(a and n > 0) for a, n in zip(is_article, add_up(page, held), strict=True)])
+    most = MOST * weight[0]
+    drops = inherit(page, [mark != PLAIN and not (w >= most and (mark != REMARKS or n > 0))
+                           for mark, w, n in zip(page.marks, weight, articles, strict=True)])
+    return [x for x in lines if not drops[x[0]]]
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, a line for each of its blocks; empty if there is none."""
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_line()
-    lines = without_asides(parser.lines)
+    page = _Lines()
+    page.feed(html or "")
+    page.close()
+    page.end_line()
+    lines = without_asides(page)
     if not lines:
         return ""
-    weight = weigh(lines)
-    top = (0, "", PLAIN)
-    total, depth = weight[top], 1
-    while top[1] not in ("article", "main"):
-        inner = {path[depth] for path, _, _ in lines if len(path) > depth and path[depth - 1] == top}
-        inner = [x for x in inner if (x[1] in CONTAINERS or x[2]) and weight[x] >= MOST * total]
-        if not inner:
-            break
-        top, depth = inner[0], depth + 1
-    return "\n".join(text for path, text, _ in lines if top in path)
+    weight = weigh(page, lines)
+    # At most one element in another can hold so much of the text.
+    inner = {parent: i for i, parent in enumerate(page.parents)
+             if i and weight[i] >= MOST * weight[0] and (page.names[i] in CONTAINERS or page.marks[i])}
+    top = 0
+    while page.names[top] not in ("article", "main") and top in inner:
+        top = inner[top]
+    inside = inherit(page, [i == top for i in range(len(page.names))])
+    return "\n".join(text for element, text, _ in lines if inside[element])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
