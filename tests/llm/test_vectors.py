@@ -70,6 +70,20 @@ def test_blocks_do_not_change_negatives(spark):
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, cut.collect())) != []
 
 
+def test_blocks_meet_across_partitions(spark):
+    rows = [(i, label, np.floor(256 * np.array(v)).astype(int).tolist()) for i, v, label in kept(odd_vectors(600))]
+    df = spark.createDataFrame(rows, "vec_id long, label long, vector array<long>")
+    whole = sorted(map(tuple, N.hard_negatives(df, F.col("vec_id") % 20 == 0).collect()))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # small shuffles stay in several partitions, as large ones do
+    try:
+        cut = N.hard_negatives(df, F.col("vec_id") % 20 == 0, anchor_block=7, row_block=50)
+        assert sorted(map(tuple, cut.collect())) == whole != []
+    finally:
+        spark.conf.set(merging, before)
+
+
 def test_tree_bounds_hold_and_spare_scores():
     r = np.random.default_rng(1)
     points = np.repeat(r.integers(-300, 300, (6, 16)), 20, axis=0) + r.integers(-3, 4, (120, 16))

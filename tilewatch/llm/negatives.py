@@ -164,8 +164,9 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negat
     width = longest(rows, "vector")
     n_rows, n_asks = max(1, -(-n // row_block)), max(1, -(-asks // anchor_block))
 
+    # Both sides of a pair need keys of the same types: Spark hashes an int and a long of one value differently.
     def block(count: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(count))
+        return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
 
     def copies(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
