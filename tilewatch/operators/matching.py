@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilewatch.operators.spatial_join import GridPlan, bbox_join, spatial_join, tested_pairs
+from tilewatch.operators.spatial_join import GridPlan, bbox_join, count_pairs, spatial_join
 
 AOI_ID = "aoi_pk_and_model"
 TILE_ID = "tile_pk_and_model"
@@ -117,8 +117,7 @@ def top_aois_by_tiles(pairs: DataFrame, k: int = 20) -> DataFrame:
 
 def candidate_precision(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None) -> DataFrame:
     """Box candidates, exact matches and their ratio, in one pass over the candidates."""
-    agg = tested_pairs(aois, tiles, plan=plan).agg(F.count(F.lit(1)).alias("n_candidates"),
-                                                   F.count_if("touches").alias("n_matches"))
+    agg = count_pairs(aois, tiles, plan=plan)
     return agg.select("n_candidates", "n_matches",
                       F.when(F.col("n_candidates") > 0,
                              F.col("n_matches") / F.col("n_candidates")).alias("precision"))

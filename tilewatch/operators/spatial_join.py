@@ -16,27 +16,31 @@ module turns it into an equi-join on grid cells:
    corner of the two boxes' intersection.  No ``distinct``: repeated rows
    must produce repeated pairs.
 4. **Refine** with the exact geometry test, evaluated in Arrow batches on the
-   join's survivors only.  Subscription polygons can be large and meet many
-   tiles, so candidate rows name them by a key, and each Python worker reads
-   them from a broadcast dictionary (:func:`send_shapes`).
+   join's survivors only.
+
+Candidates can outnumber both tables by far.  The exact join therefore makes no
+rows of them where the subscriptions can be broadcast: each Python worker holds
+their boxes and polygons (:func:`send_shapes`), finds the overlapping boxes of
+many tiles at once, tests them, and returns the keys of those that touch.
 
 The subscription side is bounded (one file replaced whole, independent of how
 much tile data lands), so its cell table is broadcast when its measured size
 is under ``broadcast_limit``; otherwise both sides are shuffled on the cell
-key and adaptive execution splits hot cells.  Likewise, polygons of more than
-``SHAPES_LIMIT`` bytes in total travel with their candidates instead.
+key and adaptive execution splits hot cells.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewatch.functions import bbox as B
-from tilewatch.functions.geometry import intersects, meets_shape
+from tilewatch.functions.geometry import intersects, touched_shapes
 
 COARSE_FACTOR = 16
 MAX_SPAN = 8
@@ -49,8 +53,10 @@ _XBITS = 30
 _OFFSET = 1 << 29
 DEFAULT_BROADCAST_LIMIT = 512 << 20
 _ROW_OVERHEAD = 96
-#: Bytes of distinct subscription polygons that are broadcast to Python workers at most.
+#: Bytes of subscription polygons that a Python worker holds at once, about.
 SHAPES_LIMIT = 64 << 20
+#: Tasks that share the tiles of one square degree at most.
+SHARES = 8
 
 
 @dataclass(frozen=True)
@@ -150,7 +156,7 @@ def plan_grid(aois: DataFrame, box: str = "geometry_bbox", geometry: str | None
     levels = tuple(sorted(st["levels"] or []))
     n_rows = int(st["rows"] or 0)
     shape_bytes = int(st["bytes"] or 0)
-    size = int(st["size"] or 0) + (int(st["copied"] or 0) if shape_bytes > SHAPES_LIMIT else 0)
+    size = int(st["size"] or 0) + (int(st["copied"] or 0) if shape_bytes > DEFAULT_BROADCAST_LIMIT else 0)
     return GridPlan(cell=cell, aoi_levels=levels, broadcast=size <= broadcast_limit,
                     aoi_cell_rows=n_rows, aoi_cell_bytes=size, shape_bytes=shape_bytes)
 
@@ -206,20 +212,43 @@ def bbox_join(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None,
     return pairs.select(*keep)
 
 
-def shape_key(geometry: Column) -> Column:
-    """A number that stands for a polygon."""
-    return F.xxhash64(geometry)
+def send_shapes(aois: DataFrame, box: str = "geometry_bbox", geometry: str = "geometry") -> Broadcast | None:
+    """The distinct subscription areas with usable boxes, broadcast to the Python workers by ``area``.
+
+    None in the rare case that two areas share a key.
+    """
+    b = F.col(box)
+    rows = aois.where(B.usable(b)).groupBy("area", geometry, *(b[c].alias(c) for c in B.FIELDS)).count().collect()
+    keys = np.array([row["area"] for row in rows], np.int64)
+    if len(np.unique(keys)) < len(keys):
+        return None
+    boxes = np.array([[row[c] for c in B.FIELDS] for row in rows], float).reshape(-1, 4)
+    shapes = [None if row[geometry] is None else bytes(row[geometry]) for row in rows]
+    copies = np.array([row["count"] for row in rows], np.int64)
+    return aois.sparkSession.sparkContext.broadcast((keys, boxes, copies, shapes, {}))
 
 
-def send_shapes(aois: DataFrame, geometry: str = "geometry") -> Broadcast | None:
-    """The distinct subscription polygons by :func:`shape_key`, broadcast to the Python workers.
+def _tested_tiles(aois: DataFrame, tiles: DataFrame, plan: GridPlan, box: str, geometry: str) -> list | None:
+    """Pairs of a part of the subscriptions and all tiles with what they ``met`` of it.
 
-    None in the rare case that two polygons share a key: they then travel with
-    the candidate rows.  The second dictionary is for a worker's decoded polygons.
+    Each part holds about ``SHAPES_LIMIT`` bytes of polygons, so that a worker
+    never holds more.  None if the subscriptions are too large to be broadcast.
     """
-    rows = aois.where(F.col(geometry).isNotNull()).select(shape_key(F.col(geometry)), geometry).distinct().collect()
-    shapes = {row[0]: bytes(row[1]) for row in rows}
-    return aois.sparkSession.sparkContext.broadcast((shapes, {})) if len(shapes) == len(rows) else None
+    if not plan.broadcast or plan.shape_bytes > DEFAULT_BROADCAST_LIMIT:
+        return None
+    aois = aois.withColumn("area", F.xxhash64(geometry, box))
+    n_parts = max(1, -(-plan.shape_bytes // SHAPES_LIMIT))
+    parts = [aois.where(F.pmod("area", F.lit(n_parts)) == k) if n_parts > 1 else aois for k in range(n_parts)]
+    sent = [send_shapes(part, box, geometry) for part in parts]
+    if None in sent:
+        return None
+    rows = _prefixed(tiles, "tile_").where(B.usable(F.col("tile_" + box)))
+    # Tiles of one square degree come together: a subscription then meets many tiles in few groups.
+    # Crowded squares are dealt to several tasks.
+    square = [F.floor(_clamp(F.col("tile_" + box)[c])) for c in ("xmin", "ymin")]
+    rows = rows.repartition(*square, F.pmod(F.xxhash64("tile_" + geometry), F.lit(SHARES))).sortWithinPartitions(*square)
+    return [(part, rows.withColumn("met", touched_shapes(shapes, "tile_" + geometry, F.col("tile_" + box))))
+            for part, shapes in zip(parts, sent, strict=True)]
 
 
 def spatial_join(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None,
@@ -227,25 +256,40 @@ def spatial_join(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None
                  geometry: str = "geometry") -> DataFrame:
     """Pairs whose boxes overlap and whose geometries intersect (the matcher's join).
 
-    The exact test runs after the join on candidates only; candidates are
-    sorted within each partition by subscription so an Arrow batch holds few
-    distinct subscription polygons, each decoded once.  The output holds
-    ``aoi_shape``, the key of the subscription's polygon, in place of the polygon.
+    Tiles are tested in groups against the broadcast subscriptions, so only
+    touching pairs become rows.  The output holds the columns of both sides,
+    but not the subscription's polygon.
     """
-    return tested_pairs(aois, tiles, plan, cell_size, box, geometry).where("touches").drop("touches")
-
-
-def tested_pairs(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None,
-                 cell_size: float | None = None, box: str = "geometry_bbox",
-                 geometry: str = "geometry") -> DataFrame:
-    """The pairs of :func:`bbox_join` with ``touches``: whether their geometries intersect."""
     if plan is None:
         plan = plan_grid(aois, box=box, geometry=geometry, cell_size=cell_size)
-    shapes = send_shapes(aois, geometry) if plan.shape_bytes <= SHAPES_LIMIT else None
-    aois = aois.withColumn("shape", shape_key(F.col(geometry)))
-    if shapes is not None:
-        aois = aois.drop(geometry)
-    test = (intersects("aoi_" + geometry, "tile_" + geometry) if shapes is None
-            else meets_shape(shapes, "aoi_shape", "tile_" + geometry))
-    pairs = bbox_join(aois, tiles, plan=plan, box=box).sortWithinPartitions("aoi_shape")
-    return pairs.withColumn("touches", test).drop("aoi_" + geometry)
+    tested = _tested_tiles(aois, tiles, plan, box, geometry)
+    if tested is None:
+        return _tested_pairs(aois, tiles, plan, box, geometry).where("touches").drop("touches")
+    return reduce(DataFrame.unionAll, (
+        rows.select("*", F.explode("met.keys").alias("area")).drop("met")
+            .join(F.broadcast(_prefixed(part.where(B.usable(F.col(box))).drop(geometry), "aoi_")), F.col("area") == F.col("aoi_area"))
+            .drop("area", "aoi_area")
+        for part, rows in tested))
+
+
+def count_pairs(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None,
+                box: str = "geometry_bbox", geometry: str = "geometry") -> DataFrame:
+    """One row: ``n_candidates``, the pairs of :func:`bbox_join`, and ``n_matches``, those of :func:`spatial_join`."""
+    if plan is None:
+        plan = plan_grid(aois, box=box, geometry=geometry)
+    tested = _tested_tiles(aois, tiles, plan, box, geometry)
+    if tested is None:
+        return _tested_pairs(aois, tiles, plan, box, geometry).agg(
+            F.count(F.lit(1)).alias("n_candidates"), F.count_if("touches").alias("n_matches"))
+    return reduce(DataFrame.unionAll, (rows.select("met") for _, rows in tested)).agg(
+        F.coalesce(F.sum("met.n_boxes"), F.lit(0)).alias("n_candidates"), F.coalesce(F.sum("met.n_touching"), F.lit(0)).alias("n_matches"))
+
+
+def _tested_pairs(aois: DataFrame, tiles: DataFrame, plan: GridPlan, box: str, geometry: str) -> DataFrame:
+    """The pairs of :func:`bbox_join` with ``touches``: whether their geometries intersect.
+
+    Sorted within each partition by subscription, so that an Arrow batch holds
+    few distinct polygons, each decoded once.
+    """
+    pairs = bbox_join(aois, tiles, plan=plan, box=box).sortWithinPartitions(F.xxhash64("aoi_" + geometry))
+    return pairs.withColumn("touches", intersects("aoi_" + geometry, "tile_" + geometry)).drop("aoi_" + geometry)
