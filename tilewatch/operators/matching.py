@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilewatch.operators.spatial_join import GridPlan, bbox_join, count_pairs, spatial_join
+from tilewatch.operators.spatial_join import GridPlan, bbox_join, count_pairs, spatial_join, touching_lists
 
 AOI_ID = "aoi_pk_and_model"
 TILE_ID = "tile_pk_and_model"
@@ -33,9 +33,20 @@ def tiles_per_aoi(pairs: DataFrame, extra_keys: tuple = ()) -> DataFrame:
                  .withColumn("n_tiles", F.size("tiles").cast("long")))
 
 
-def match_tiles(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None) -> DataFrame:
-    """For each subscription id with a touching tile, the sorted list of those tiles."""
-    return tiles_per_aoi(spatial_join(aois, tiles, plan=plan))
+def match_tiles(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None, keys: tuple = ()) -> DataFrame:
+    """For each subscription id with a touching tile, the sorted list of those tiles.
+
+    With ``keys``, columns of the tiles, one list for each of their values.
+    """
+    lists = touching_lists(aois, tiles, ["pk_and_model"], list(keys), plan=plan)
+    return sorted_lists(lists, *(F.col("tile_" + k).alias(k) for k in keys))
+
+
+def sorted_lists(lists: DataFrame, *keys: F.Column) -> DataFrame:
+    """One sorted list for each subscription id and ``keys`` from rows of :func:`touching_lists`."""
+    return (lists.groupBy(F.col(AOI_ID).alias("aois"), *keys)
+                 .agg(F.sort_array(F.flatten(F.collect_list(TILE_ID))).alias("tiles"))
+                 .withColumn("n_tiles", F.size("tiles").cast("long")))
 
 
 def candidate_pairs(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None) -> DataFrame:
@@ -50,20 +61,27 @@ def exact_pairs(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None)
         F.col("tile_source_file").alias("source_file"))
 
 
-def match_tiles_distinct(pairs: DataFrame) -> DataFrame:
+def distinct_of_lists(col: str) -> F.Column:
+    """The distinct non-null values in a group's lists; each list is rid of repeats before it is sent on."""
+    return F.array_distinct(F.flatten(F.collect_list(F.array_distinct(F.array_compact(col)))))
+
+
+def match_tiles_distinct(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None) -> DataFrame:
     """Per subscription id, each distinct non-null tile id once, sorted."""
-    return (pairs.groupBy(F.col(AOI_ID).alias("aois"))
-                 .agg(F.array_sort(F.collect_set(TILE_ID)).alias("tiles"))
+    lists = touching_lists(aois, tiles, ["pk_and_model"], plan=plan)
+    return (lists.groupBy(F.col(AOI_ID).alias("aois"))
+                 .agg(F.array_sort(distinct_of_lists(TILE_ID)).alias("tiles"))
                  .withColumn("n_tiles", F.size("tiles").cast("long")))
 
 
-def aoi_match_counts(pairs: DataFrame) -> DataFrame:
-    return (pairs.groupBy(F.col(AOI_ID).alias("aois"))
-                 .agg(F.count(F.lit(1)).alias("n_pairs"),
-                      F.count_distinct(TILE_ID).alias("n_distinct_tiles"),
-                      F.count_distinct("tile_source_file").alias("n_files"),
-                      F.min("tile_landed_at").alias("first_landed_at"),
-                      F.max("tile_landed_at").alias("last_landed_at")))
+def aoi_match_counts(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None) -> DataFrame:
+    lists = touching_lists(aois, tiles, ["pk_and_model", "source_file", "landed_at"], plan=plan)
+    return (lists.groupBy(F.col(AOI_ID).alias("aois"))
+                 .agg(F.sum(F.size(TILE_ID)).alias("n_pairs"),
+                      F.size(distinct_of_lists(TILE_ID)).cast("long").alias("n_distinct_tiles"),
+                      F.size(distinct_of_lists("tile_source_file")).cast("long").alias("n_files"),
+                      F.min(F.array_min("tile_landed_at")).alias("first_landed_at"),
+                      F.max(F.array_max("tile_landed_at")).alias("last_landed_at")))
 
 
 def approx_distinct_tiles_per_aoi(pairs: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -123,10 +141,10 @@ def candidate_precision(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None
                              F.col("n_matches") / F.col("n_candidates")).alias("precision"))
 
 
-def match_tiles_by_day(pairs: DataFrame) -> DataFrame:
+def match_tiles_by_day(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None) -> DataFrame:
     # Whole days since 1970 in UTC, whatever the session's time zone.
-    days = pairs.withColumn("day", F.date_from_unix_date(F.floor(F.unix_micros("tile_landed_at") / 86_400_000_000).cast("int")))
-    return tiles_per_aoi(days, extra_keys=("day",)).select("aois", "day", "tiles", "n_tiles")
+    days = tiles.withColumn("day", F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / 86_400_000_000).cast("int")))
+    return match_tiles(aois, days, plan=plan, keys=("day",))
 
 
 def aoi_coverage(aois: DataFrame, pairs: DataFrame) -> DataFrame:

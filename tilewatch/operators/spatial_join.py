@@ -40,7 +40,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewatch.functions import bbox as B
-from tilewatch.functions.geometry import intersects, touched_shapes
+from tilewatch.functions.geometry import intersects, tiles_met, touched_shapes
 
 COARSE_FACTOR = 16
 MAX_SPAN = 8
@@ -55,8 +55,6 @@ DEFAULT_BROADCAST_LIMIT = 512 << 20
 _ROW_OVERHEAD = 96
 #: Bytes of subscription polygons that a Python worker holds at once, about.
 SHAPES_LIMIT = 64 << 20
-#: Tasks that share the tiles of one square degree at most.
-SHARES = 8
 
 
 @dataclass(frozen=True)
@@ -70,6 +68,8 @@ class GridPlan:
     aoi_cell_bytes: int = 0
     max_span: int = MAX_SPAN
     shape_bytes: int = 0
+    #: Tasks that test the tiles; None lets adaptive execution choose by their size.
+    tasks: int | None = None
 
     @property
     def coarse(self) -> float:
@@ -228,8 +228,8 @@ def send_shapes(aois: DataFrame, box: str = "geometry_bbox", geometry: str = "ge
     return aois.sparkSession.sparkContext.broadcast((keys, boxes, copies, shapes, {}))
 
 
-def _tested_tiles(aois: DataFrame, tiles: DataFrame, plan: GridPlan, box: str, geometry: str) -> list | None:
-    """Pairs of a part of the subscriptions and all tiles with what they ``met`` of it.
+def _sent_parts(aois: DataFrame, plan: GridPlan, box: str, geometry: str) -> list | None:
+    """Parts of the subscriptions, keyed by ``area``, with what :func:`send_shapes` gives for each.
 
     Each part holds about ``SHAPES_LIMIT`` bytes of polygons, so that a worker
     never holds more.  None if the subscriptions are too large to be broadcast.
@@ -240,15 +240,55 @@ def _tested_tiles(aois: DataFrame, tiles: DataFrame, plan: GridPlan, box: str, g
     n_parts = max(1, -(-plan.shape_bytes // SHAPES_LIMIT))
     parts = [aois.where(F.pmod("area", F.lit(n_parts)) == k) if n_parts > 1 else aois for k in range(n_parts)]
     sent = [send_shapes(part, box, geometry) for part in parts]
-    if None in sent:
-        return None
+    return None if None in sent else list(zip(parts, sent, strict=True))
+
+
+def _near_together(tiles: DataFrame, plan: GridPlan, box: str, geometry: str) -> DataFrame:
+    """Usable tiles with prefixed columns, those of one square degree together.
+
+    A subscription then meets many tiles in few tasks.  Crowded squares are
+    cut into several ranges.
+    """
     rows = _prefixed(tiles, "tile_").where(B.usable(F.col("tile_" + box)))
-    # Tiles of one square degree come together: a subscription then meets many tiles in few groups.
-    # Crowded squares are dealt to several tasks.
     square = [F.floor(_clamp(F.col("tile_" + box)[c])) for c in ("xmin", "ymin")]
-    rows = rows.repartition(*square, F.pmod(F.xxhash64("tile_" + geometry), F.lit(SHARES))).sortWithinPartitions(*square)
-    return [(part, rows.withColumn("met", touched_shapes(shapes, "tile_" + geometry, F.col("tile_" + box))))
-            for part, shapes in zip(parts, sent, strict=True)]
+    by = [*([plan.tasks] if plan.tasks else []), *square, F.xxhash64("tile_" + geometry)]
+    return rows.repartitionByRange(*by).sortWithinPartitions(*square)
+
+
+def _tested_tiles(aois: DataFrame, tiles: DataFrame, plan: GridPlan, box: str, geometry: str) -> list | None:
+    """Pairs of a part of the subscriptions and all tiles with what they ``met`` of it, or None as in :func:`_sent_parts`."""
+    sent = _sent_parts(aois, plan, box, geometry)
+    if sent is None:
+        return None
+    rows = _near_together(tiles, plan, box, geometry)
+    return [(part, rows.withColumn("met", touched_shapes(shapes, "tile_" + geometry, F.col("tile_" + box)))) for part, shapes in sent]
+
+
+def _with_ids(rows: DataFrame, part: DataFrame, box: str, columns: list) -> DataFrame:
+    """``rows`` of areas for each subscription of ``part`` with that area."""
+    ids = _prefixed(part.where(B.usable(F.col(box))).select("area", *columns), "aoi_")
+    return rows.join(F.broadcast(ids), F.col("area") == F.col("aoi_area")).drop("area", "aoi_area")
+
+
+def touching_lists(aois: DataFrame, tiles: DataFrame, values: list, keys: list = (), plan: GridPlan | None = None,
+                   box: str = "geometry_bbox", geometry: str = "geometry") -> DataFrame:
+    """The pairs of :func:`spatial_join`, gathered in lists where they are found.
+
+    Rows hold ``aoi_pk_and_model``, the tile columns ``keys`` and a list of each
+    of the tile columns ``values`` with one item for each pair.  A subscription
+    has several such rows, but far fewer than pairs; callers put them together.
+    """
+    if plan is None:
+        plan = plan_grid(aois, box=box, geometry=geometry)
+    sent = _sent_parts(aois, plan, box, geometry)
+    keys, values = (["tile_" + c for c in names] for names in (keys, values))
+    if sent is None:
+        return _tested_pairs(aois, tiles, plan, box, geometry).where("touches").select(
+            "aoi_pk_and_model", *keys, *(F.array(c).alias(c) for c in values))
+    rows = _near_together(tiles, plan, box, geometry)
+    return reduce(DataFrame.unionAll, (
+        _with_ids(tiles_met(shapes, rows, "tile_" + geometry, "tile_" + box, keys, values), part, box, ["pk_and_model"])
+        .select("aoi_pk_and_model", *keys, *values) for part, shapes in sent))
 
 
 def spatial_join(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None,
@@ -266,9 +306,7 @@ def spatial_join(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None
     if tested is None:
         return _tested_pairs(aois, tiles, plan, box, geometry).where("touches").drop("touches")
     return reduce(DataFrame.unionAll, (
-        rows.select("*", F.explode("met.keys").alias("area")).drop("met")
-            .join(F.broadcast(_prefixed(part.where(B.usable(F.col(box))).drop(geometry), "aoi_")), F.col("area") == F.col("aoi_area"))
-            .drop("area", "aoi_area")
+        _with_ids(rows.select("*", F.explode("met.keys").alias("area")).drop("met"), part, box, [c for c in aois.columns if c != geometry])
         for part, rows in tested))
 
 

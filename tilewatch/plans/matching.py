@@ -7,6 +7,8 @@ DataFrame.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from tilewatch.sources.tables import read_matches, scan_aois, scan_features, tab
 def _inputs(spark: SparkSession, root: str):
     aois = scan_aois(spark, table_path(root, "aois"))
     tiles = spread(scan_features(spark, table_path(root, "tiles"), schema=TILE))
-    return aois, tiles, plan_grid(aois)
+    # Tiles at hot spots take far longer than others, so several tasks for each core share the work better.
+    return aois, tiles, replace(plan_grid(aois), tasks=4 * spark.sparkContext.defaultParallelism)
 
 
 def _pairs(spark: SparkSession, root: str, row_id: bool = False) -> DataFrame:
@@ -55,11 +58,13 @@ def exact_intersection_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_tiles_distinct(spark: SparkSession, root: str) -> DataFrame:
-    return M.match_tiles_distinct(_pairs(spark, root))
+    aois, tiles, plan = _inputs(spark, root)
+    return M.match_tiles_distinct(aois, tiles, plan=plan)
 
 
 def aoi_match_counts(spark: SparkSession, root: str) -> DataFrame:
-    return M.aoi_match_counts(_pairs(spark, root))
+    aois, tiles, plan = _inputs(spark, root)
+    return M.aoi_match_counts(aois, tiles, plan=plan)
 
 
 def approx_distinct_tiles_per_aoi(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +91,8 @@ def candidate_precision(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_tiles_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return M.match_tiles_by_day(_pairs(spark, root))
+    aois, tiles, plan = _inputs(spark, root)
+    return M.match_tiles_by_day(aois, tiles, plan=plan)
 
 
 def aoi_coverage(spark: SparkSession, root: str) -> DataFrame:
