@@ -5,6 +5,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ import pytest
 
 from tilewatch.llm import repeats, words
 from tilewatch.llm.components import connected_components
-from tilewatch.llm.language import identify, learn_profiles
+from tilewatch.llm.language import count_ngrams, identify, learn_profiles
 from tilewatch.llm.mixing import fill_targets, mix_sources
 from tilewatch.llm.neighbours import nearest
 from tilewatch.llm.packing import pack
@@ -316,3 +317,16 @@ def test_unclosed_elements_take_linear_time():
     start = time.perf_counter()
     assert main_text("<div>x</span></section>" * 50_000)
     assert time.perf_counter() - start < 20  # seconds; many minutes if each line went through all open elements
+
+
+def test_counting_ngrams_holds_little_memory():
+    text = "the quick brown fox jumps over the lazy dog " * 25
+    batch = pa.RecordBatch.from_pydict({"text": [text] * 6000, "lang": ["en"] * 6000})
+    tracemalloc.start()
+    try:
+        blocks = [out.to_pydict() for out in count_ngrams([batch])]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    found = sum(n for out in blocks for gram, n in zip(out["gram"], out["n"], strict=True) if gram == ord("w"))
+    assert found == 6000 * 25 and peak < 100 << 20

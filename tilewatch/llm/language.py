@@ -8,6 +8,7 @@ profile's length where it is absent.  The nearest profile gives the language.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -21,6 +22,8 @@ from tilewatch.llm.words import text_blocks
 UNKNOWN = "und"
 #: N-grams in a profile.
 LENGTH = 300
+#: Bytes of text that a task counts at once; their n-grams take up to a hundred times as much memory.
+COUNTED_TOGETHER = 1 << 20
 _BITS = 21  # of a code point
 
 
@@ -60,22 +63,24 @@ def most_frequent(grams: np.ndarray) -> np.ndarray:
     return found[np.argsort(-counts, kind="stable")[:LENGTH]]
 
 
+def count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``lang, gram, n``: the n-grams of each language in each block of texts."""
+    for block in text_blocks(batches, limit=COUNTED_TOGETHER):
+        langs, texts = np.array(block.column("lang").to_pylist()), block.column("text").to_pylist()
+        for lang in np.unique(langs):
+            own = "\n".join(texts[i] for i in np.flatnonzero(langs == lang))
+            grams, counts = np.unique(ngrams(own), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([str(lang)] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(counts)], ["lang", "gram", "n"])
+
+
 def learn_profiles(docs: DataFrame) -> Profiles:
     """Profiles of every language in ``lang``, from the texts of all rows where it is not null.
 
     Only the profiles reach the driver: a fixed number of n-grams a language.
     """
-    def count(batches):
-        for block in text_blocks(batches, limit=4 << 20):
-            langs, texts = np.array(block.column("lang").to_pylist()), block.column("text").to_pylist()
-            for lang in np.unique(langs):
-                own = "\n".join(texts[i] for i in np.flatnonzero(langs == lang))
-                grams, counts = np.unique(ngrams(own), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([str(lang)] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(counts)], ["lang", "gram", "n"])
-
     docs = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("text is not null and lang is not null")
-    counts = docs.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = docs.mapInArrow(count_ngrams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
     rows = counts.withColumn("place", place).where(F.col("place") < LENGTH).select("lang", "gram", "place").collect()
     names = sorted({r[0] for r in rows})

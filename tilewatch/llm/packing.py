@@ -22,6 +22,9 @@ from tilewatch.llm.tables import save, with_total_before
 from tilewatch.llm.tokens import crc32_of, encoder
 from tilewatch.llm.words import text_blocks
 
+#: Bytes of text that a task encodes at once; words and ids take some ten times as much memory.
+ENCODED_TOGETHER = 2 << 20
+
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -128,7 +131,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: int = 2, q
     spark = docs.sparkSession
 
     def measure(batches):
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=ENCODED_TOGETHER):
             ids, offsets = encoder(tokenizer).encode_closed(block.column("text"), end_id)
             ids = ids.astype("<u4")
             crcs = [[zlib.crc32(ids[at:min(at + length, to)]) for at in range(a, to, length)]
@@ -177,7 +180,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: int = 2, q
     sequences += last + 1 if rest else 0
 
     def cut_again(batches):
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=ENCODED_TOGETHER):
             ids, offsets = encoder(tokenizer).encode_closed(block.column("text"), end_id)
             rows = []
             for i, doc_id in enumerate(block.column("doc_id").to_pylist()):

@@ -28,6 +28,8 @@ from tilewatch.llm.words import find_words, hash_windows, hash_words, mix, text_
 
 #: N-grams that are told apart as frequent: the most frequent ones of the corpus, which every task gets.
 FREQUENT = 1 << 18
+#: Bytes of text whose n-grams a task hashes at once; hashing takes some twenty times as much memory.
+HASHED_TOGETHER = 2 << 20
 _SEED = np.uint64(0x8EBC6AF09C88C6E3)
 
 
@@ -103,7 +105,7 @@ def verify(pairs: DataFrame, texts: DataFrame, n: int, percent: int, salts: int
 
     def compare(batches):
         held = np.zeros(0, np.uint64)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=HASHED_TOGETHER):
             links = []
             for a, b, grams in zip(block.column("a").to_pylist(), block.column("b").to_pylist(), ngram_sets(block.column("text"), n), strict=True):
                 if b is None:
@@ -148,7 +150,7 @@ def compare_members(members: DataFrame, texts: DataFrame, n: int, percent: int,
     cell_of = ["hub", "run", "i", "j"]
 
     def measure(batches):
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=HASHED_TOGETHER):
             rows = [count_buckets(x) for x in ngram_sets(block.column("text"), n)]
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(rows, pa.binary())], ["doc_id", "buckets"])
 
@@ -239,7 +241,7 @@ def similar_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
 
     def index(batches):
         known, times = frequent.value
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=HASHED_TOGETHER):
             sets = ngram_sets(block.column("text"), n)
             entries, rare = [], []
             for grams in sets:
