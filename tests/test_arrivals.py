@@ -6,7 +6,8 @@ import random
 import pytest
 from conftest import data_dir
 
-from tilewatch.operators.arrivals import micro_batches
+from tilewatch.operators import arrivals
+from tilewatch.operators.arrivals import micro_batches, slice_seconds
 from tilewatch.plans import arrivals as PA
 
 START = dt.datetime(2026, 3, 2, 7, 59, 50, tzinfo=dt.timezone.utc)
@@ -56,3 +57,13 @@ def test_cut_of_recorded_messages_equals_greedy_cut(spark):
 
 def test_cut_without_messages_is_empty(spark):
     assert micro_batches(spark.createDataFrame([], "message_id string, sent_at timestamp, queue_name string")).collect() == []
+
+
+def test_quiet_queues_are_cut_in_few_slices_and_busy_ones_in_short_slices(spark, monkeypatch):
+    rows = queue("quiet", [3000.0, 4.0] * 60) + queue("busy", [0.01] * 600 + [5.1, 2.0] * 40)
+    sent = spark.createDataFrame(rows, "message_id string, sent_at timestamp, queue_name string")
+    messages = sent.selectExpr("queue_name", "unix_micros(sent_at) AS at")
+    for most, least, longest in ((10_000, 86_400, 10 * 8**6), (100, 10, 10), (700, 80, 80 * 8**5)):
+        monkeypatch.setattr(arrivals, "SLICE_MESSAGES", most)
+        assert least <= slice_seconds(messages) <= longest
+        assert sorted(map(tuple, micro_batches(sent).select("queue_name", "message_id", "batch_seq", "pos").collect())) == greedy(rows)

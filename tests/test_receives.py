@@ -11,7 +11,7 @@ from tilewatch.operators.publishing import with_bbox
 from tilewatch.plans import matching as PM
 from tilewatch.plans import receives as PR
 from tilewatch.schemas import ARRIVAL, FEATURE, TILE
-from tilewatch.sources.sinks import publish_geoparquet
+from tilewatch.sources.sinks import publish_geoparquet, write_keyed
 from tilewatch.sources.tables import current_version
 from tilewatch.streaming import jobs as SJ
 
@@ -68,6 +68,13 @@ def test_replay_replaces_results_that_no_longer_match(spark, root, tmp_path):
         (1, "m1", "failed"), (2, None, "succeeded"), (2, "m3", "failed")}
 
 
+def test_folders_of_many_receives_are_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id AS batch_id", "'x' AS status")
+    write_keyed(rows, str(tmp_path / "out"), ["batch_id"], tasks=5)
+    files = [f.name.split("-")[1] for f in (tmp_path / "out").rglob("*.parquet")]
+    assert len(files) == 40 and len(set(files)) == 5
+
+
 def test_success_notice_names_the_written_result(spark, root):
     arrive(spark, root, [message("m1", "a", 1), message("m3", "absent", 2)])
     PR.compare_batches(spark, root).collect()

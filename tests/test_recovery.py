@@ -110,6 +110,15 @@ def test_versions_are_copied_once_and_only_when_named(spark, tmp_path):
     assert open_versions(tiles, store, named.limit(0)).count() == 0
 
 
+def test_many_versions_are_read_from_the_table_without_folders(spark, tmp_path):
+    store, many = tmp_path / "store", 600
+    rows = [(f"t{i}", None, None, path(f"f{i}"), LANDED + dt.timedelta(hours=h)) for i in range(many) for h in (0, 0, 1)]
+    named = spark.createDataFrame([(path(f"f{i}"), LANDED) for i in range(many)] * 2 + [(None, LANDED)], "source_file string, landed_at timestamp")
+    found = open_versions(spark.createDataFrame(rows, TILE), str(store), named)
+    assert sorted(r.pk_and_model for r in found.collect()) == sorted(f"t{i}" for i in range(many) for _ in range(2))
+    assert found.columns == TILE.names and not store.exists()
+
+
 def test_bucket_table_rewrites_touched_buckets_and_applies_an_update_once(spark, tmp_path):
     t = BucketTable(spark, str(tmp_path / "t"), "k string, n long", ["k"], buckets=8)
 

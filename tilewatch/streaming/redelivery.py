@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tilewatch.operators.arrivals import MAX_BATCH
 from tilewatch.operators.audit import DEAD_LETTER_AFTER
 from tilewatch.operators.publishing import number_rows
-from tilewatch.plans.receives import process_receives
+from tilewatch.plans.receives import run_receives
 from tilewatch.session import make_dir, run_dir
 from tilewatch.sources.landed import announced_tiles
 from tilewatch.sources.sinks import write_keyed
@@ -107,9 +107,9 @@ def stream_redelivery(spark: SparkSession, root: str, out: str | None = None, ma
         if due.isEmpty():
             return
         arrivals = _receives(due, epoch).checkpoint()
-        done = process_receives(spark, arrivals, scan_aois(spark, table_path(root, "aois")), announced_tiles(tiles, f"{base}/landed"), base,
-                                unit=("batch_id", "message_id"), before_notices=lambda: step("results", epoch))
-        outcomes = done["status"].select("message_id", "batch_id", "failed", "error").join(
+        status = run_receives(spark, arrivals, scan_aois(spark, table_path(root, "aois")), announced_tiles(tiles, f"{base}/landed"), base,
+                              unit=("batch_id", "message_id"), before_notices=lambda: step("results", epoch))
+        outcomes = status.select("message_id", "batch_id", "failed", "error").join(
             arrivals.select("message_id", "version", "attempt"), "message_id").withColumn("epoch", F.lit(epoch).cast("long")).checkpoint()
         dead = outcomes.where(F.col("failed") & (F.col("attempt") >= DEAD_LETTER_AFTER))
         write_keyed(dead, f"{base}/dead_letters", ["epoch"], gather=False)
