@@ -41,6 +41,20 @@ def test_raster_decides_most_pairs_as_the_full_test_does(monkeypatch):
     assert n_quick < (sum(full) - n_quick) / 2
 
 
+def test_many_areas_are_tested_together(monkeypatch):
+    r, calls, tested = np.random.default_rng(7), [], W.segments_meet
+    tiles = [polygon(star(r.uniform(0, 4, 2), r.uniform(0.5, 1, 4) * r.choice([0.1, 0.5, 3]))) for _ in range(200)]
+    areas = [W.decode(polygon(star(r.uniform(0, 4, 2), r.uniform(0.1, 0.4, 12)), star((2, 2), [0.05] * 4))).prepared() for _ in range(100)]
+    areas += [None, W.decode(struct.pack("<BI2d", 1, 1, 2, 2)).prepared(), W.decode(struct.pack("<BII4d", 1, 2, 2, 0, 0, 4, 4)).prepared()]
+    shapes, rows = W.Shapes.decode([*tiles, None]), [r.choice(201, 20 if k % 9 else 0, replace=False) for k in range(len(areas))]
+    monkeypatch.setattr(W, "segments_meet", lambda p, q: calls.append(len(p)) or tested(p, q))
+    found = W.intersects_each(areas, shapes, rows)
+    assert len(calls) == 1
+    monkeypatch.setattr(W, "FEW_EDGES", 0)  # each area by itself
+    apart = W.intersects_each(areas, shapes, rows)
+    assert all((a == b).all() for a, b in zip(found, apart, strict=True)) and 100 < sum(x.sum() for x in found) < 1500
+
+
 def test_lists_hold_every_pair_in_few_rows(spark):
     aois, tiles = triangles(60, 2.0, 1, "a"), triangles(2500, 0.3, 2, "t")
     left, right = spark.createDataFrame(aois, FEATURES), spark.createDataFrame(tiles, FEATURES).withColumn("even", F.length("pk_and_model") % 2)
