@@ -22,7 +22,7 @@ from tilewatch.llm import pages
 from tilewatch.llm.pages import main_text
 from tilewatch.llm.quality import gains, kneser_ney, log_probability, score_quality
 from tilewatch.llm.shards import assign_shards
-from tilewatch.llm.similar import similar_groups
+from tilewatch.llm.similar import similar_forest, similar_groups
 from tilewatch.llm.token_files import read_tokens, summarize_tokens, write_tokens
 from tilewatch.llm.tokens import encoder, read_tokenizer
 from tilewatch.session import run_dir, build_session
@@ -188,6 +188,16 @@ def test_similar_groups_equal_brute_force(docs, empty, rows):
     assert similar_groups(empty).count() == 0
 
 
+def test_comparing_many_short_texts_holds_little_memory():
+    sets = [np.array([k // 2, 10**6 + k // 2], np.uint64) for k in range(3000)]
+    tracemalloc.start()
+    first = similar_forest(sets, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (first == np.arange(3000) // 2 * 2).all()
+    assert peak < 12 * len(sets)**2
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}

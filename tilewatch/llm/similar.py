@@ -30,6 +30,8 @@ from tilewatch.llm.words import find_words, hash_windows, hash_words, mix, text_
 FREQUENT = 1 << 18
 #: Bytes of text whose n-grams a task hashes at once; hashing takes some twenty times as much memory.
 HASHED_TOGETHER = 2 << 20
+#: Documents of a chunk that a task compares with another chunk, at most.
+COMPARED_TOGETHER = 1 << 10
 _SEED = np.uint64(0x8EBC6AF09C88C6E3)
 
 
@@ -126,8 +128,9 @@ def compare_members(members: DataFrame, texts: DataFrame, n: int, percent: int,
 
     ``members`` has ``hub, doc_id, size, open``; ``open`` is 1 for documents not
     yet linked with their hub.  A hub's members form chunks of about ``chunk``
-    n-grams.  Every chunk of open documents is compared with every chunk, two in
-    a task; of the links it finds a task returns a spanning forest.
+    n-grams and at most ``COMPARED_TOGETHER`` documents.  Every chunk of open
+    documents is compared with every chunk, two in a task; of the links it finds
+    a task returns a spanning forest.
     """
     # Sorted by size, documents beyond a gap wider than similar sets can have need no comparison.
     by_size = Window.partitionBy("hub").orderBy("size", "doc_id")
@@ -137,7 +140,9 @@ def compare_members(members: DataFrame, texts: DataFrame, n: int, percent: int,
     members = members.withColumn("n", F.count_if(F.col("doc_id") != F.col("hub")).over(by_hub)).withColumn(
         "n_open", F.sum("open").over(by_hub)).where("n_open > 0 and n > 1")
     before = Window.partitionBy("hub", "run", "open").orderBy("size", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    members = members.withColumn("chunk", F.floor(F.sum("size").over(before) / chunk).cast("int"))
+    # Documents are compared in a square of bits, so a chunk also holds few where they are short.
+    weight = F.greatest("size", F.lit(max(1, chunk // COMPARED_TOGETHER)))
+    members = members.withColumn("chunk", F.floor(F.sum(weight).over(before) / chunk).cast("int"))
     last = F.max(F.when(F.col("open") == 1, F.col("chunk"))).over(by_hub)
     closed = F.max(F.when(F.col("open") == 0, F.col("chunk"))).over(by_hub)
     members = members.withColumn("last", last).withColumn("closed", F.coalesce(closed, F.lit(-1)))
@@ -218,11 +223,14 @@ def similar_forest(sets: list[np.ndarray], percent: int) -> np.ndarray:
         holds = np.zeros((len(sets), width), np.float32)
         holds[rows[a:b], gram[a:b] - first] = 1
         both += holds @ holds.T
-    linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
-    np.fill_diagonal(linked, True)
+    linked = np.eye(len(sets), dtype=bool)
+    # Some rows at a time, as wider numbers take many times the memory of the result.
+    parts = [slice(at, at + width) for width in [max(1, (1 << 20) // len(sets))] for at in range(0, len(sets), width)]
+    for some in parts:
+        linked[some] |= (100 + percent) * both[some].astype(float) >= percent * (sizes[some, None] + sizes)
     label = np.arange(len(sets))
     while True:
-        new = np.where(linked, label, len(sets)).min(axis=1)
+        new = np.concatenate([np.where(linked[some], label, len(sets)).min(axis=1) for some in parts])
         if (new == label).all():
             return label
         label = new
