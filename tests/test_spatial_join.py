@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tilewatch.functions.wkb import intersects
+from tilewatch.operators.matching import match_tiles_distinct
 from tilewatch.operators import spatial_join as J
 
 FEATURES = "pk_and_model string, geometry binary, geometry_bbox struct<xmin: double, ymin: double, xmax: double, ymax: double>"
@@ -52,3 +53,12 @@ def test_pairs_are_not_sorted(spark):
     left, right = (spark.createDataFrame(triangles(40, 0.5, k, "x"), FEATURES) for k in (1, 2))
     plan = J.spatial_join(left, right).agg(F.count("*"))._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" in plan and "Sort" not in plan[:plan.index("Join")]
+
+
+def test_distinct_tiles_are_sorted_without_a_comparing_function(spark):
+    """``array_sort`` calls a function for each two items, which takes most of the time where lists are long."""
+    aois, tiles = triangles(60, 0.9, 1, "a"), triangles(200, 0.5, 2, "t")
+    found = match_tiles_distinct(*(spark.createDataFrame(rows, FEATURES) for rows in (aois, tiles)))
+    _, touching = plain_pairs(aois, tiles)
+    assert {row.aois: row.tiles for row in found.collect()} == {a: sorted({t for b, t in touching if b == a and t}) for a, _ in touching}
+    assert "array_sort" not in found._jdf.queryExecution().optimizedPlan().toString()

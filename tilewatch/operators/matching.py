@@ -70,7 +70,7 @@ def match_tiles_distinct(aois: DataFrame, tiles: DataFrame, plan: GridPlan | Non
     """Per subscription id, each distinct non-null tile id once, sorted."""
     lists = touching_lists(aois, tiles, ["pk_and_model"], plan=plan)
     return (lists.groupBy(F.col(AOI_ID).alias("aois"))
-                 .agg(F.array_sort(distinct_of_lists(TILE_ID)).alias("tiles"))
+                 .agg(F.sort_array(distinct_of_lists(TILE_ID)).alias("tiles"))
                  .withColumn("n_tiles", F.size("tiles").cast("long")))
 
 
