@@ -62,3 +62,17 @@ def test_distinct_tiles_are_sorted_without_a_comparing_function(spark):
     _, touching = plain_pairs(aois, tiles)
     assert {row.aois: row.tiles for row in found.collect()} == {a: sorted({t for b, t in touching if b == a and t}) for a, _ in touching}
     assert "array_sort" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize(("name", "limit"), [("SHAPES_LIMIT", J.SHAPES_LIMIT), ("SHAPES_LIMIT", 3000), ("DEFAULT_BROADCAST_LIMIT", 0)])
+def test_touched_ids_add_up_to_rows_and_pairs(spark, monkeypatch, name, limit):
+    monkeypatch.setattr(J, name, limit)  # low ones cut the subscriptions into parts, or join them on cells
+    aois, tiles = triangles(80, 0.9, 1, "a"), triangles(300, 0.3, 2, "t")
+    left, right = (spark.createDataFrame(rows, FEATURES).withColumn("file", F.length("pk_and_model")) for rows in (aois, tiles))
+    found = J.touched_ids(left.drop("file"), right, "file").collect()
+    pairs = J.spatial_join(left.drop("file"), right.withColumn("row", F.monotonically_increasing_id())).select(
+        "tile_file", "tile_row", "aoi_pk_and_model").collect()
+    assert len(pairs) == plain_pairs(aois, tiles)[1].total() > 50
+    assert Counter((row.file, row.aoi_pk_and_model) for row in found) == Counter({(file, aoi) for file, _, aoi in pairs})
+    for number, column in ((Counter(file for file, _ in {pair[:2] for pair in pairs}), "n_rows"), (Counter(pair[0] for pair in pairs), "n_pairs")):
+        assert {file: sum(row[column] for row in found if row.file == file) for file in number} == number

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilewatch.operators.spatial_join import GridPlan, bbox_join, count_pairs, spatial_join, touching_lists
+from tilewatch.operators.spatial_join import GridPlan, bbox_join, count_pairs, spatial_join, touched_ids, touching_lists
 
 AOI_ID = "aoi_pk_and_model"
 TILE_ID = "tile_pk_and_model"
@@ -102,17 +102,12 @@ def tile_fanout(tiles: DataFrame, pairs: DataFrame) -> DataFrame:
                        F.coalesce(per_tile["n_pairs"], F.lit(0)).alias("n_pairs")))
 
 
-def matches_per_source_file(tiles: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per landed file: rows, rows touching anything, pairs, distinct subscriptions.
-
-    ``pairs`` must carry ``tile__row`` identifying tile rows (see :func:`with_row_id`).
-    """
+def matches_per_source_file(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None) -> DataFrame:
+    """Per landed file: rows, rows touching anything, pairs, distinct subscriptions."""
     rows = tiles.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows"))
-    # One pass over the pairs: first per file, row and subscription, then summed up.
-    per_pair = pairs.groupBy(F.col("tile_source_file").alias("source_file"), "tile__row", AOI_ID).agg(F.count(F.lit(1)).alias("k"))
-    per_file = per_pair.groupBy("source_file").agg(
-        F.count_distinct("tile__row").alias("n_matched_rows"), F.sum("k").alias("n_pairs"),
-        F.count_distinct(AOI_ID).alias("n_aoi_ids"))
+    # Each id has one row for each file, so a plain count tells them.
+    per_file = touched_ids(aois, tiles, "source_file", plan=plan).groupBy("source_file").agg(
+        F.sum("n_rows").alias("n_matched_rows"), F.sum("n_pairs").alias("n_pairs"), F.count(AOI_ID).alias("n_aoi_ids"))
     out = rows.join(per_file, "source_file", "left")
     return out.select("source_file", "n_rows",
                       F.coalesce("n_matched_rows", F.lit(0)).alias("n_matched_rows"),

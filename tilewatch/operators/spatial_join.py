@@ -310,6 +310,39 @@ def spatial_join(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None
         for part, rows in tested))
 
 
+def touched_ids(aois: DataFrame, tiles: DataFrame, key: str, plan: GridPlan | None = None,
+                box: str = "geometry_bbox", geometry: str = "geometry") -> DataFrame:
+    """For each value of the tile column ``key`` the subscription ids that its tiles touch, once each.
+
+    Rows hold ``key``, ``aoi_pk_and_model``, ``n_rows`` and ``n_pairs``.  The last
+    two add up to the touching tile rows of a key and to its pairs; how
+    they are shared among its ids has no meaning.  Pairs are summed up by area
+    before any ids are looked up, so memory goes with keys times areas near them.
+    """
+    if plan is None:
+        plan = plan_grid(aois, box=box, geometry=geometry)
+    tiles = tiles.select(key, geometry, box, F.monotonically_increasing_id().alias("row"))
+    tested = _tested_tiles(aois, tiles, plan, box, geometry)
+    if tested is None:
+        pairs = _tested_pairs(aois, tiles, plan, box, geometry).where("touches")
+        # The first id of a row stands for the row.
+        once = pairs.groupBy("tile_row", F.col("tile_" + key).alias(key)).agg(
+            F.min("aoi_pk_and_model").alias("aoi_pk_and_model"), F.lit(1).alias("n_rows"), F.lit(0).alias("n_pairs")).drop("tile_row")
+        found = pairs.select(F.col("tile_" + key).alias(key), "aoi_pk_and_model", F.lit(0).alias("n_rows"), F.lit(1).alias("n_pairs")).unionByName(once)
+    else:
+        met = reduce(DataFrame.unionAll, (rows.select(F.col("tile_" + key).alias(key), "tile_row", "met.keys", "met.n_touching") for _, rows in tested))
+        if len(tested) > 1:  # a row may touch areas of several parts
+            met = met.groupBy(key, "tile_row").agg(F.flatten(F.collect_list("keys")).alias("keys"), F.sum("n_touching").alias("n_touching"))
+        first = F.col("at") == 0
+        by_area = met.select(key, "n_touching", F.posexplode("keys").alias("at", "area")).groupBy(key, "area").agg(
+            F.count_if(first).alias("n_rows"), F.sum(F.when(first, F.col("n_touching")).otherwise(0)).alias("n_pairs"))
+        ids = reduce(DataFrame.unionAll, (part.where(B.usable(F.col(box))).groupBy("area").agg(F.collect_set("pk_and_model").alias("ids")) for part, _ in tested))
+        first = F.coalesce("at", F.lit(0)) == 0
+        found = by_area.join(F.broadcast(ids), "area").select(key, "n_rows", "n_pairs", F.posexplode_outer("ids").alias("at", "aoi_pk_and_model")).select(
+            key, "aoi_pk_and_model", *(F.when(first, F.col(c)).otherwise(0).alias(c) for c in ("n_rows", "n_pairs")))
+    return found.groupBy(key, "aoi_pk_and_model").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_pairs").alias("n_pairs"))
+
+
 def count_pairs(aois: DataFrame, tiles: DataFrame, plan: GridPlan | None = None,
                 box: str = "geometry_bbox", geometry: str = "geometry") -> DataFrame:
     """One row: ``n_candidates``, the pairs of :func:`bbox_join`, and ``n_matches``, those of :func:`spatial_join`."""

@@ -78,7 +78,7 @@ def tile_fanout(spark: SparkSession, root: str) -> DataFrame:
 
 def matches_per_source_file(spark: SparkSession, root: str) -> DataFrame:
     aois, tiles, plan = _inputs(spark, root)
-    return M.matches_per_source_file(tiles, spatial_join(aois, M.with_row_id(tiles), plan=plan))
+    return M.matches_per_source_file(aois, tiles, plan=plan)
 
 
 def top_aois_by_tiles(spark: SparkSession, root: str) -> DataFrame:
